@@ -46,13 +46,18 @@ def month_start_ts(d) -> Column:
     return F.trunc(col(d), "month").cast("timestamp_ntz")
 
 
+def strip_space(c) -> Column:
+    """Text without leading and trailing Unicode white space (no-break spaces included)."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def norm_text(c) -> Column:
     """Trimmed, lower-cased text, as several reports compare labels."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(strip_space(c))
 
 
 def norm_upper(c) -> Column:
-    return F.upper(F.trim(col(c)))
+    return F.upper(strip_space(c))
 
 
 def status_norm(c) -> Column:
