@@ -80,3 +80,43 @@ def test_trending_and_unwatched_on_built_tables(spark, tmp_path):
     ).write.parquet(f"{folder}/titles.parquet")
     assert assert_same(VW.trending_titles_query(spark, folder), VW.TRENDING_TITLES_SQL, folder) == 2
     assert assert_same(VW.unwatched_titles_query(spark, folder), VW.UNWATCHED_TITLES_SQL, folder) == 2
+
+
+from reelstack.operators import integrity as IN
+
+INTEGRITY = [
+    (IN.duplicate_key_report_query, IN.DUPLICATE_KEY_REPORT_SQL),
+    (IN.orphan_reference_report_query, IN.ORPHAN_REFERENCE_REPORT_SQL),
+    (IN.quarantine_viewing_logs_query, IN.QUARANTINE_VIEWING_LOGS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", INTEGRITY, ids=[c[0].__name__ for c in INTEGRITY])
+def test_integrity_matches_reference_sql(spark, query, sql, folder_name, sf001, odd):
+    folder = {"sf0.01": sf001, "odd": odd}[folder_name]
+    assert assert_same(query(spark, folder), sql, folder) > 0
+
+
+def test_quarantine_repeats_and_split(spark, tmp_path):
+    import datetime as dt
+    from reelstack.schemas import BRONZE_CONTENT, BRONZE_USERS, BRONZE_VIEWING_LOGS
+
+    t1, t2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10)
+    d = dt.date(2024, 1, 1)
+    good = (1, "U1", "C1", "Drama", 10.0, d, "y")
+    views = spark.createDataFrame(
+        [good + (t1,), good + (t1,), good + (t2,), (2, "U9", None, None, -1.0, None, None, t1),
+         (3, "U1", "C1", "Drama", 2000.0, d, "n", t1)],
+        BRONZE_VIEWING_LOGS)
+    users = spark.createDataFrame([("U1", d, "IN", 20.0, "tv")], BRONZE_USERS)
+    titles = spark.createDataFrame([("C1", "movie", "Drama", 2020, 90.0)], BRONZE_CONTENT)
+    q = sorted((r.log_id, r.received_at, tuple(r.reasons)) for r in IN.quarantine_viewing_logs(views, users, titles).collect())
+    assert q == [
+        (1, t1, ("repeat",)), (1, t2, ("repeat",)),
+        (2, t1, ("negative_watch_time", "null_content", "null_date", "unknown_user")),
+        (3, t1, ("over_one_day",)),
+    ]
+    clean, bad = IN.split_viewing_logs(views, users, titles, f"{tmp_path}/clean", f"{tmp_path}/q")
+    assert spark.read.parquet(clean).count() == 1
+    assert spark.read.parquet(bad).count() == 4
