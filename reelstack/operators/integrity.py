@@ -7,7 +7,6 @@ table is then a single row in every shuffle that follows.
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

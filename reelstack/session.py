@@ -24,10 +24,21 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark sends them to Python
+    workers, so executors run them without having this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def build_session(master: str | None = None, app_name: str = "reelstack", **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
@@ -73,9 +84,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` to the shared checkpoint folder and return the re-read frame.
+    """Materialise ``df`` once as Parquet under the shared checkpoint folder; return the
+    re-read frame.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
+    The written table survives the loss of the executors that computed it, is computed
+    exactly once (an RDD checkpoint computes its input a second time unless cached), and
+    later readers get column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/reelstack/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
