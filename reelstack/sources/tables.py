@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select ``schema``'s columns by name, casting each; absent columns become NULL."""
+def conform(df: DataFrame, schema, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select ``schema``'s columns by name, casting each; absent columns become NULL.
+
+    Columns named in ``keep`` follow unchanged.
+    """
     present = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -32,7 +35,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def read_bronze_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
