@@ -55,7 +55,9 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, part_col
     partitions are touched when the batch writes to them or already holds one of its keys.
     """
     if not table_exists(spark, table_dir):
-        combine(updates).write.partitionBy(part_col).parquet(table_dir)
+        # Rows of one partition value go to few tasks (adaptive execution splits a hot
+        # value), so a partition is a few files rather than one file per task.
+        combine(updates).hint("rebalance", part_col).write.partitionBy(part_col).parquet(table_dir)
         return
     current = spark.read.parquet(table_dir)
     keys = updates.select(key).distinct()
@@ -63,7 +65,7 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, part_col
     touched = [r[0] for r in updates.select(part_col).union(holding).distinct().collect()]
     existing = current.where(F.col(part_col).isin(touched))
     staged = cut_lineage(combine(existing.unionByName(updates.select(*existing.columns))))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(table_dir))
 
 
