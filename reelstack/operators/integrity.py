@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstack.sources.tables import Bronze, read_bronze_table, write_table
+from reelstack.sources.tables import Bronze, write_table
 
 # Table -> key column of the duplicate-key report.
 TABLE_KEYS = {
