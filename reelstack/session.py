@@ -83,6 +83,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reelstack/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Spark schedules the jobs' tasks side by side, so several small writes share the
+    executors instead of queueing one after another. The first failure is raised after all
+    tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    return [f.result() for f in futures]
+
+
 def cut_lineage(df):
     """Materialise ``df`` once as Parquet under the shared checkpoint folder; return the
     re-read frame.
