@@ -69,3 +69,35 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
     return path
+
+
+def create_table(df: DataFrame, folder: str, name: str) -> str:
+    """Materialise ``df`` as a new table; fails when the table already exists."""
+    path = table_path(folder, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def ensure_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """The table at ``folder/name``, created empty with ``schema`` when absent."""
+    path = table_path(folder, name)
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+
+def ensure_audit_tables(spark: SparkSession, audit_dir: str) -> None:
+    """Create the reject audit and load log as empty tables if they do not exist yet."""
+    from reelstack.schemas import LOAD_LOG, REJECTED_ROWS
+    from pyspark.sql import types as T
+
+    load_log = T.StructType(LOAD_LOG.fields + [T.StructField("load_timestamp", T.TimestampNTZType())])
+    # The reject audit is partitioned by run; an empty first partition fixes its schema.
+    rejects = f"{audit_dir.rstrip('/')}/rejected_rows"
+    try:
+        spark.read.parquet(rejects)
+    except Exception:
+        spark.createDataFrame([], REJECTED_ROWS).write.mode("errorifexists").parquet(f"{rejects}/run=_created")
+    ensure_table(spark, audit_dir, "bronze_load_log", load_log)
