@@ -262,3 +262,60 @@ SELECT 'silver.viewing_logs' AS table_name, 'watch_time_check' AS rule_name,
                         'completed', completed) AS VARCHAR) AS row_data
 FROM sv WHERE watch_time_m < 0
 """
+
+# Bronze scope: every bronze row, compared after silver typing, the bronze row serialised.
+BRONZE_SCOPE_SQL = f"""
+SELECT 'silver.users' AS table_name, 'age_range_check' AS rule_name, 'Age must be between 5 and 120' AS rejection_reason,
+       {_TS} AS rejected_at,
+       CAST(json_object('user_id', user_id, 'signup_date', signup_date, 'country', country, 'age', age,
+                        'device_type', device_type) AS VARCHAR) AS row_data
+FROM users WHERE round_even(age, 0) < 5 OR round_even(age, 0) > 120
+UNION ALL
+SELECT 'silver.content', 'duration_check', 'Duration must be > 0', {_TS},
+       CAST(json_object('content_id', content_id, 'content_type', content_type, 'genre', genre,
+                        'release_date', release_date, 'duration_min', duration_min) AS VARCHAR)
+FROM titles WHERE round_even(duration_min, 0) <= 0
+UNION ALL
+SELECT 'silver.subscriptions', 'fk_user_check', 'User does not exist', {_TS},
+       CAST(json_object('subscription_id', s.subscription_id, 'user_id', s.user_id, 'plan', s.plan,
+                        'start_date', s.start_date, 'end_date', s.end_date, 'status', s.status) AS VARCHAR)
+FROM subscriptions s WHERE NOT EXISTS (SELECT 1 FROM ({S.SILVER_USERS_SQL}) su WHERE su.user_id = s.user_id)
+UNION ALL
+SELECT 'silver.payments', 'amount_check', 'Payment amount cannot be negative', {_TS},
+       CAST(json_object('payment_id', payment_id, 'subscription_id', subscription_id, 'amount', amount,
+                        'payment_date', payment_date, 'payment_status', payment_status, 'payment_method', payment_method,
+                        'user_id', user_id) AS VARCHAR)
+FROM payments WHERE amount < 0
+UNION ALL
+SELECT 'silver.viewing_logs', 'watch_time_check', 'Watch time cannot be negative', {_TS},
+       CAST(json_object('log_id', log_id, 'user_id', user_id, 'content_id', content_id, 'genre', genre,
+                        'watch_time_m', watch_time_m, 'date', date, 'completion_flag', completion_flag,
+                        'received_at', strftime(received_at, '%Y-%m-%d %H:%M:%S')) AS VARCHAR)
+FROM viewing_logs WHERE round_even(watch_time_m, 0) < 0
+"""
+
+DQ_RULE_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT 'silver.users' AS table_name, 'age_range_check' AS rule_name, 'silver' AS scope,
+         (SELECT COUNT(*) FROM ({S.SILVER_USERS_SQL})) AS checked, (SELECT COUNT(*) FROM ({AGE_RANGE_CHECK_SQL})) AS flagged
+  UNION ALL SELECT 'silver.content', 'duration_check', 'silver', (SELECT COUNT(*) FROM ({S.SILVER_CONTENT_SQL})),
+         (SELECT COUNT(*) FROM ({DURATION_CHECK_SQL}))
+  UNION ALL SELECT 'silver.subscriptions', 'fk_user_check', 'silver', (SELECT COUNT(*) FROM ({S.SILVER_SUBSCRIPTIONS_SQL})),
+         (SELECT COUNT(*) FROM ({FK_USER_CHECK_SQL}))
+  UNION ALL SELECT 'silver.payments', 'amount_check', 'silver', (SELECT COUNT(*) FROM ({S.SILVER_PAYMENTS_SQL})),
+         (SELECT COUNT(*) FROM ({AMOUNT_CHECK_SQL}))
+  UNION ALL SELECT 'silver.viewing_logs', 'watch_time_check', 'silver', (SELECT COUNT(*) FROM ({S.SILVER_VIEWING_LOGS_SQL})),
+         (SELECT COUNT(*) FROM ({WATCH_TIME_CHECK_SQL}))
+  UNION ALL SELECT 'silver.users', 'age_range_check', 'bronze', (SELECT COUNT(*) FROM users),
+         (SELECT COUNT(*) FROM users WHERE round_even(age, 0) < 5 OR round_even(age, 0) > 120)
+  UNION ALL SELECT 'silver.content', 'duration_check', 'bronze', (SELECT COUNT(*) FROM titles),
+         (SELECT COUNT(*) FROM titles WHERE round_even(duration_min, 0) <= 0)
+  UNION ALL SELECT 'silver.subscriptions', 'fk_user_check', 'bronze', (SELECT COUNT(*) FROM subscriptions),
+         (SELECT COUNT(*) FROM subscriptions s WHERE NOT EXISTS (SELECT 1 FROM ({S.SILVER_USERS_SQL}) su WHERE su.user_id = s.user_id))
+  UNION ALL SELECT 'silver.payments', 'amount_check', 'bronze', (SELECT COUNT(*) FROM payments),
+         (SELECT COUNT(*) FROM payments WHERE amount < 0)
+  UNION ALL SELECT 'silver.viewing_logs', 'watch_time_check', 'bronze', (SELECT COUNT(*) FROM viewing_logs),
+         (SELECT COUNT(*) FROM viewing_logs WHERE round_even(watch_time_m, 0) < 0))
+SELECT table_name, rule_name, scope, checked, flagged,
+       CASE WHEN checked > 0 THEN CAST(flagged AS DOUBLE) / checked END AS share FROM c
+"""

@@ -17,6 +17,8 @@ CASES = [
     (Q.fk_user_check_query, Q.FK_USER_CHECK_SQL, ("row_data",)),
     (Q.amount_check_query, Q.AMOUNT_CHECK_SQL, ("row_data",)),
     (Q.watch_time_check_query, Q.WATCH_TIME_CHECK_SQL, ("row_data",)),
+    (Q.bronze_scope_query, Q.BRONZE_SCOPE_SQL, ("row_data",)),
+    (Q.dq_rule_summary_query, Q.DQ_RULE_SUMMARY_SQL, ()),
     (G.user_metrics_query, G.USER_METRICS_SQL, ()),
     (G.content_metrics_query, G.CONTENT_METRICS_SQL, ()),
     (G.revenue_metrics_query, G.REVENUE_METRICS_SQL, ()),
