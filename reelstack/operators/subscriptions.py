@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import month_start, norm_text, status_norm
+from reelstack.session import cut_lineage
 from reelstack.sources.tables import read_bronze_table
 
 # Plans in ascending order of rank (1 to 4), as plan changes compare them.
@@ -82,6 +83,29 @@ def subscription_month_snapshot(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def previous_in_order(df: DataFrame, key: str, order: list[str], carry: list[str]) -> DataFrame:
+    """Each row with ``prev``: the ``carry`` columns of the row before it within its key.
+
+    A lag over a window partitioned by ``key`` would put all rows of one key in one task.
+    Here rows are range-partitioned by (key, order), so a large key spans many partitions;
+    the predecessor is found inside each partition, and a partition's first row of a key
+    takes the last row of that key in the nearest earlier partition (a table of one row
+    per partition and key).
+    """
+    ranged = df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    sort_key = F.struct(*[F.col(c) for c in order])
+    payload = F.struct(*[F.col(c) for c in carry])
+    w = Window.partitionBy("_pid", key).orderBy(*order)
+    local = ranged.withColumn("prev", F.lag(payload).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    tails = ranged.groupBy("_pid", key).agg(F.max_by(payload, sort_key).alias("_tail"))
+    tw = Window.partitionBy(key).orderBy("_pid")
+    carried = tails.select("_pid", key, F.lag("_tail").over(tw).alias("_carried"))
+    joined = local.join(carried, ["_pid", key], "left")
+    return joined.withColumn("prev", F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("prev"))).drop(
+        "_pid", "_first", "_carried")
+
+
 def plan_changes(subscriptions: DataFrame) -> DataFrame:
     """Upgrades and downgrades between a user's consecutive subscriptions."""
     rank = F.array_position(F.array(*[F.lit(p) for p in PLAN_RANKS]), norm_text("plan")).cast("int")
@@ -94,14 +118,14 @@ def plan_changes(subscriptions: DataFrame) -> DataFrame:
     one = subs.groupBy("subscription_id").agg(
         F.min(F.struct("start_date", "rank", "user_id", "plan")).alias("r")
     ).select("subscription_id", "r.*")
-    w = Window.partitionBy("user_id").orderBy("start_date", "subscription_id")
-    seq = one.select(
+    prev = previous_in_order(one, "user_id", ["start_date", "subscription_id"], ["subscription_id", "plan", "rank"])
+    seq = prev.select(
         "user_id",
-        F.lag("subscription_id").over(w).alias("from_subscription"),
+        F.col("prev.subscription_id").alias("from_subscription"),
         F.col("subscription_id").alias("to_subscription"),
-        F.lag("plan").over(w).alias("from_plan"),
+        F.col("prev.plan").alias("from_plan"),
         F.col("plan").alias("to_plan"),
-        F.lag("rank").over(w).alias("from_rank"),
+        F.col("prev.rank").alias("from_rank"),
         F.col("rank").alias("to_rank"),
         F.col("start_date").alias("change_date"),
     )

@@ -120,3 +120,24 @@ def test_quarantine_repeats_and_split(spark, tmp_path):
     clean, bad = IN.split_viewing_logs(views, users, titles, f"{tmp_path}/clean", f"{tmp_path}/q")
     assert spark.read.parquet(clean).count() == 1
     assert spark.read.parquet(bad).count() == 4
+
+
+def test_plan_changes_with_one_dominant_user(spark, tmp_path):
+    """One account holds most subscriptions; small partitions split it across many tasks."""
+    import datetime as dt
+    from reelstack.schemas import BRONZE_SUBSCRIPTIONS
+
+    plans = ["basic", "standard", "premium", "family", " Premium", "gold"]
+    rows = [(1000 + i, "U1", plans[(i * 7) % 6], dt.date(2023, 1, 1) + dt.timedelta(days=i // 3), None, "active")
+            for i in range(600)]
+    rows += [(5000 + i, f"U{2 + i % 5}", plans[i % 4], dt.date(2024, 1, 1) + dt.timedelta(days=i), None, "x")
+             for i in range(40)]
+    rows += [(None, "U1", "basic", dt.date(2023, 1, 1), None, None), (7000, None, "basic", dt.date(2023, 1, 1), None, None)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, BRONZE_SUBSCRIPTIONS).write.parquet(f"{folder}/subscriptions.parquet")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        n = assert_same(SB.plan_changes_query(spark, folder), SB.PLAN_CHANGES_SQL, folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert n > 300
