@@ -78,8 +78,8 @@ def shingle_prefixes(docs: DataFrame, words: int, num: int, den: int) -> DataFra
     return docs.mapInArrow(run, f"id {kind}, n bigint, digest binary, prefix array<bigint>")
 
 
-def candidate_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Whole shingle sets of the documents in ``ids``. A bit array of fixed size marks them, so the
+def candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """Whole shingle sets of the documents in ``pairs``. A bit array of fixed size marks them, so the
     other texts are passed over as they are read; it may let a few others through."""
 
     def mark(batches):
@@ -90,7 +90,7 @@ def candidate_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], ["bits"])
 
     slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER)).alias("slot")
-    marks = ids.select(slot).mapInArrow(mark, "bits binary")
+    marks = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot).mapInArrow(mark, "bits binary")
     bits = _total(marks, 1 << FILTER >> 3, np.uint8, np.bitwise_or)
 
     def run(batches):
@@ -106,8 +106,9 @@ def candidate_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return docs.select("id", "text", slot).mapInArrow(run, f"id {kind}, grams binary")
 
 
-def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
+    sets = cut_lineage(candidate_sets(docs, pairs, words))
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
 
@@ -126,7 +127,7 @@ def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
 
 def _possible(a: str, b: str, num: int, den: int) -> Column:
     """Whether sizes and positions of a shared prefix shingle allow the threshold."""
-    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
+    n, m, i, j = F.col(f"{a}n"), F.col(f"{b}n"), F.col(f"{a}at"), F.col(f"{b}at")
     sizes = num * F.greatest(n, m) <= den * F.least(n, m)
     return sizes & ((num + den) * F.least(n - i, m - j) >= num * (n + m))
 
@@ -145,28 +146,25 @@ def near_duplicates(
     groups = rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "prefix")).alias("one"))
     members = groups.select("one.id", "one.n", F.posexplode("one.prefix").alias("at", "gram"))
     bucket = Window.partitionBy("gram").orderBy("at", "id")
-    member = F.struct("id", "n", "at")
-    shared = cut_lineage(
-        members.select(
-            "gram", member.alias("own"), F.first(member).over(bucket).alias("leader"), F.lead("id").over(bucket).alias("next")
-        ).where("next IS NOT NULL OR leader.id != own.id")
-    )
-    ordered = [F.least("own.id", "leader.id").alias("a"), F.greatest("own.id", "leader.id").alias("b")]
-    first = shared.where("own.id != leader.id").where(_possible("own", "leader", num, den)).select(*ordered).distinct()
-    sets = cut_lineage(candidate_sets(docs, shared.select("own.id").distinct(), words))
-    links = cut_lineage(verify(first, sets, num, den))
+    leader = {f"leader_{c}": F.first(c).over(bucket) for c in ("id", "n", "at")}
+    shared = members.withColumns({**leader, "next": F.lead("id").over(bucket)})
+    shared = cut_lineage(shared.where("next IS NOT NULL OR leader_id != id").drop("next"))
+    led = shared.where("id != leader_id").where(_possible("", "leader_", num, den))
+    pair = [F.least("id", "leader_id").alias("a"), F.greatest("id", "leader_id").alias("b")]
+    first = cut_lineage(led.select(*pair).distinct())
+    links = cut_lineage(verify(first, docs, words, num, den))
 
     # Buckets whose members still lie in different components.
     labels = connected_components(links)
-    named = shared.select("gram", "own", F.col("own.id").alias("node")).join(labels, "node", "left")
-    named = named.select("gram", "own", F.coalesce("label", "node").alias("label"))
+    named = shared.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("gram", "id", "n", "at", F.coalesce("label", "id").alias("label"))
     mixed = named.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     open_rows = cut_lineage(named.join(mixed.select("gram"), "gram"))
-    x = open_rows.select("gram", F.col("own").alias("x"), F.col("label").alias("x_label"))
-    y = open_rows.select("gram", F.col("own").alias("y"), F.col("label").alias("y_label"))
-    across = x.join(y, "gram").where("x.id < y.id AND x_label != y_label").where(_possible("x", "y", num, den))
-    rest = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    more = cut_lineage(verify(rest, sets, num, den))
+    x, y = (open_rows.select("gram", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "at", "label")]) for s in "xy")
+    across = x.join(y, "gram").where("x_id < y_id AND x_label != y_label").where(_possible("x_", "y_", num, den))
+    rest = across.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct()
+    rest = cut_lineage(rest.join(first, ["a", "b"], "left_anti"))
+    more = cut_lineage(verify(rest, docs, words, num, den))
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more))
 
