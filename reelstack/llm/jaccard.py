@@ -125,6 +125,16 @@ def verify(pairs: DataFrame, docs: DataFrame, words: int, num: int, den: int) ->
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(run, pairs.schema)
 
 
+def prune(pairs: DataFrame, groups: DataFrame, num: int, den: int) -> DataFrame:
+    """Drop pairs whose prefixes rule the threshold out: beyond the shingles that the prefixes share,
+    the sets can only share what lies behind one of them."""
+    x, y = (groups.select(*[F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "prefix")]) for s in "xy")
+    joined = pairs.join(x, F.col("a") == F.col("x_id")).join(y, F.col("b") == F.col("y_id"))
+    behind = F.greatest(F.col("x_n") - F.size("x_prefix"), F.col("y_n") - F.size("y_prefix"))
+    most = F.size(F.array_intersect("x_prefix", "y_prefix")) + behind
+    return cut_lineage(joined.where((num + den) * most >= num * (F.col("x_n") + F.col("y_n"))).select("a", "b"))
+
+
 def _possible(a: str, b: str, num: int, den: int) -> Column:
     """Whether sizes and positions of a shared prefix shingle allow the threshold."""
     n, m, i, j = F.col(f"{a}n"), F.col(f"{b}n"), F.col(f"{a}at"), F.col(f"{b}at")
@@ -144,7 +154,8 @@ def near_duplicates(
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     rows = cut_lineage(shingle_prefixes(docs, words, num, den))
     groups = rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "prefix")).alias("one"))
-    members = groups.select("one.id", "one.n", F.posexplode("one.prefix").alias("at", "gram"))
+    groups = cut_lineage(groups.select("digest", "one.*"))
+    members = groups.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
     bucket = Window.partitionBy("gram").orderBy("at", "id")
     leader = {f"leader_{c}": F.first(c).over(bucket) for c in ("id", "n", "at")}
     shared = members.withColumns({**leader, "next": F.lead("id").over(bucket)})
@@ -152,7 +163,7 @@ def near_duplicates(
     led = shared.where("id != leader_id").where(_possible("", "leader_", num, den))
     pair = [F.least("id", "leader_id").alias("a"), F.greatest("id", "leader_id").alias("b")]
     first = cut_lineage(led.select(*pair).distinct())
-    links = cut_lineage(verify(first, docs, words, num, den))
+    links = cut_lineage(verify(prune(first, groups, num, den), docs, words, num, den))
 
     # Buckets whose members still lie in different components.
     labels = connected_components(links)
@@ -163,12 +174,12 @@ def near_duplicates(
     x, y = (open_rows.select("gram", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "at", "label")]) for s in "xy")
     across = x.join(y, "gram").where("x_id < y_id AND x_label != y_label").where(_possible("x_", "y_", num, den))
     rest = across.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct()
-    rest = cut_lineage(rest.join(first, ["a", "b"], "left_anti"))
-    more = cut_lineage(verify(rest, docs, words, num, den))
+    rest = rest.join(first, ["a", "b"], "left_anti")
+    more = cut_lineage(verify(prune(rest, groups, num, den), docs, words, num, den))
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more))
 
-    found = groups.select("digest", F.col("one.id").alias("node")).join(labels, "node", "left")
+    found = groups.select("digest", F.col("id").alias("node")).join(labels, "node", "left")
     found = found.select("digest", F.coalesce("label", "node").alias("component_id"))
     return rows.join(found, "digest", "left").select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
