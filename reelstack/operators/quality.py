@@ -14,6 +14,7 @@ cleaning orphans their subscriptions.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Callable
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from reelstack.functions.expressions import round_int, row_json, ts_literal
 from reelstack.operators import silver as S
 from reelstack.schemas import REJECTED_ROWS
+from reelstack.session import new_run_dir
 from reelstack.sources.tables import Bronze
 
 # Reports read from a folder stamp a fixed run time, so two runs over the same tables give
@@ -146,9 +148,17 @@ def empty_audit(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REJECTED_ROWS)
 
 
+def log_rejects(rows: DataFrame, audit_dir: str) -> DataFrame:
+    """Append audit rows to the reject audit as a run of their own; return them as read back."""
+    path = f"{audit_dir}/rejected_rows/run={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _rule_query(rule_name: str):
     def query(spark: SparkSession, folder: str, run_ts: datetime = FIXED_RUN_TS) -> DataFrame:
-        return rule_rows(RULES_BY_NAME[rule_name], Bronze.read(spark, folder), run_ts)
+        rows = rule_rows(RULES_BY_NAME[rule_name], Bronze.read(spark, folder), run_ts)
+        return log_rejects(rows, new_run_dir(spark, rule_name))
 
     query.__name__ = f"{rule_name}_query"
     query.__doc__ = f"Audit rows of {rule_name} over the silver tables built from ``folder``."
@@ -163,8 +173,9 @@ watch_time_check_query = _rule_query("watch_time_check")
 
 
 def bronze_scope_query(spark: SparkSession, folder: str, run_ts: datetime = FIXED_RUN_TS) -> DataFrame:
-    """All five rules run over every bronze row instead of silver."""
-    return all_rule_rows(Bronze.read(spark, folder), run_ts, scope="bronze")
+    """All five rules run over every bronze row instead of silver, appended to the reject audit."""
+    rows = all_rule_rows(Bronze.read(spark, folder), run_ts, scope="bronze")
+    return log_rejects(rows, new_run_dir(spark, "bronze_scope"))
 
 
 def dq_rule_summary(bronze: Bronze, run_ts: datetime = FIXED_RUN_TS) -> DataFrame:

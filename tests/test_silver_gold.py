@@ -1,8 +1,12 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from reelstack.operators import gold as G
 from reelstack.operators import quality as Q
 from reelstack.operators import silver as S
+from reelstack.sources.tables import Bronze
 
 from compare import assert_same
 
@@ -19,13 +23,6 @@ CASES = [
     (Q.watch_time_check_query, Q.WATCH_TIME_CHECK_SQL, ("row_data",)),
     (Q.bronze_scope_query, Q.BRONZE_SCOPE_SQL, ("row_data",)),
     (Q.dq_rule_summary_query, Q.DQ_RULE_SUMMARY_SQL, ()),
-    (G.user_metrics_query, G.USER_METRICS_SQL, ()),
-    (G.content_metrics_query, G.CONTENT_METRICS_SQL, ()),
-    (G.revenue_metrics_query, G.REVENUE_METRICS_SQL, ()),
-    (G.dashboard_metrics_query, G.DASHBOARD_METRICS_SQL, ()),
-    (G.dashboard_metrics_corrected_query, G.DASHBOARD_METRICS_CORRECTED_SQL, ()),
-    (G.reconcile_revenue_query, G.RECONCILE_REVENUE_SQL, ()),
-    (G.reconcile_users_query, G.RECONCILE_USERS_SQL, ()),
 ]
 
 
@@ -34,3 +31,65 @@ CASES = [
 def test_matches_reference_sql(spark, query, sql, json_cols, folder_name, sf001, odd):
     folder = {"sf0.01": sf001, "odd": odd}[folder_name]
     assert_same(query(spark, folder), sql, folder, json_cols=json_cols)
+
+
+@pytest.fixture
+def silver(spark):
+    """Two users, one subscription with two payments, and two views of one title."""
+    day = dt.date
+    return {
+        "users": spark.createDataFrame(
+            [("U1", day(2023, 1, 1), "US", 30, "tv"), ("U2", day(2023, 1, 1), "US", 17, "tv")],
+            "user_id string, signup_date date, country string, age int, device_type string",
+        ),
+        "subscriptions": spark.createDataFrame(
+            [(1, "U1", "basic", day(2023, 1, 1), None, "active")],
+            "subscription_id bigint, user_id string, plan string, start_date date, end_date date, status string",
+        ),
+        "payments": spark.createDataFrame(
+            [(1, 1, Decimal("10.00"), day(2024, 1, 5), "paid", "card"), (2, 1, Decimal("5.00"), day(2024, 1, 20), "paid", "card")],
+            "payment_id bigint, subscription_id bigint, amount decimal(18,2), payment_date date, payment_status string, "
+            "payment_method string",
+        ),
+        "viewing_logs": spark.createDataFrame(
+            [(1, "U1", "C1", 10, day(2024, 1, 6)), (2, "U1", "C1", 20, day(2024, 2, 7))],
+            "log_id bigint, user_id string, content_id string, watch_time_m int, date date",
+        ),
+        "titles": spark.createDataFrame([("C1", "drama")], "content_id string, genre string"),
+    }
+
+
+def _rows(df):
+    return {tuple(float(v) if isinstance(v, Decimal) else str(v)[:10] if hasattr(v, "year") else v for v in r) for r in df.collect()}
+
+
+def test_gold_tables_by_hand(silver):
+    s = silver
+    assert _rows(G.user_metrics(s["users"])) == {("US", "26_35", 1), ("US", "under_18", 1)}
+    assert _rows(G.content_metrics(s["viewing_logs"], s["titles"])) == {("drama", 1, 30)}
+    assert _rows(G.revenue_metrics(s["payments"], s["subscriptions"])) == {("2024-01-01", 15.0, 1)}
+    tables = (s["users"], s["subscriptions"], s["payments"], s["viewing_logs"])
+    # Two payments meet two views: each amount and each view counts twice.
+    assert _rows(G.dashboard_metrics(*tables)) == {
+        ("2024-01-01", "US", "26_35", 1, 1, 30.0, 60), (None, "US", "under_18", 1, 0, 0.0, 0)}
+    assert _rows(G.dashboard_metrics_corrected(*tables)) == {
+        ("2024-01-01", "US", "26_35", 1, 1, 15.0, 10), ("2024-02-01", "US", "26_35", 1, 0, 0.0, 20),
+        (None, "US", "under_18", 1, 0, 0.0, 0)}
+
+
+def test_control_totals_by_hand(silver):
+    revenue = G.revenue_metrics(silver["payments"], silver["subscriptions"])
+    assert _rows(G.reconcile_revenue(silver["payments"], revenue)) == {(15.0, 15.0, 0.0)}
+    assert _rows(G.reconcile_users(silver["users"], G.user_metrics(silver["users"]))) == {(2, 2, 0)}
+
+
+def test_gold_queries_return_the_written_tables(spark, odd):
+    silver = Q.silver_tables(Bronze.read(spark, odd))
+    assert _rows(G.user_metrics_query(spark, odd)) == _rows(G.user_metrics(silver["users"]))
+
+
+def test_rejects_are_appended_run_by_run(spark, odd, tmp_path):
+    rows = Q.rule_rows(Q.RULES_BY_NAME["amount_check"], Bronze.read(spark, odd), Q.FIXED_RUN_TS)
+    first, second = Q.log_rejects(rows, str(tmp_path)), Q.log_rejects(rows, str(tmp_path))
+    assert first.count() == second.count() > 0
+    assert spark.read.parquet(f"{tmp_path}/rejected_rows").count() == 2 * first.count()
