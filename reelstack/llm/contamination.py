@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstack.llm.wordhash import WordHasher, distinct, mix, slices, text_bytes
+from reelstack.llm.wordhash import WordHasher, distinct, map_batches, mix, slices, text_bytes
 
 WINDOW = 64  # words in an item's part, and half of a passage
 BLOCK = 16  # postings per block
@@ -31,10 +31,14 @@ THRESHOLD = 0.5
 OVERLAP = 0.5
 
 
-def split_item(text: str | None) -> tuple[str, str]:
-    """Question and answer of an item that has only one text: its last sentence is the answer."""
+def split_item(text: str | None, least: int = 4) -> tuple[str, str]:
+    """Question and answer of an item that has only one text: the answer is its last sentence, or as
+    many of its last sentences as hold ``least`` words."""
     parts = re.split(r"(?<=[.!?:])\s+", (text or "").strip())
-    return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (parts[0], "")
+    for cut in range(len(parts) - 1, 0, -1):
+        if len(" ".join(parts[cut:]).split()) >= least:
+            return " ".join(parts[:cut]), " ".join(parts[cut:])
+    return " ".join(parts), ""
 
 
 def runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -170,15 +174,18 @@ class Index:
         starts = np.flatnonzero(np.concatenate([[True], pairs[0][1:] != pairs[0][:-1]]))
         bound = np.add.reduceat(self.largest[pairs[1]], starts)
         ends = np.append(starts[1:], len(pairs[0]))
-        seen: dict[int, dict[int, float]] = {}
+        seen: dict[int, dict[int, tuple[float, int]]] = {}  # best score and passage per text and item
         for i in np.flatnonzero(bound >= THRESHOLD - 1e-4).tolist():
-            text = int(pairs[0][starts[i]] >> 32)
+            text, step = divmod(int(pairs[0][starts[i]]), 1 << 32)
             for part, score in self.search(pairs[1][starts[i] : ends[i]].tolist(), THRESHOLD):
                 best = seen.setdefault(text, {})
-                best[self.item[part]] = max(score, best.get(self.item[part], 0.0))
+                best[self.item[part]] = max((score, step), best.get(self.item[part], (0.0, 0)))
         for text, items in seen.items():
-            words = hashes[first[text] : first[text + 1]]
-            for item, score in sorted(items.items()):
+            for item, (score, step) in sorted(items.items()):
+                # The overlap counts around the best passage only, as far as the item can reach.
+                reach = len(self.questions[item]) + len(self.answers[item])
+                a, b = int(first[text]), int(first[text + 1])
+                words = hashes[max(a, a + step * WINDOW - reach) : min(b, a + (step + 2) * WINDOW + reach)]
                 shares = []
                 for side in (self.questions[item], self.answers[item]):
                     size = 3 if len(side) >= 6 else min(1, len(side))  # few words: one by one
@@ -230,7 +237,7 @@ def find_items(
                     names = ["id", "item_id", "score", "question_overlap", "answer_overlap"]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
-        part = rows.mapInArrow(run, schema)
+        part = map_batches(rows, run, schema)
         found = part if found is None else found.unionByName(part)
     return found.withColumnRenamed("id", id)
 
@@ -247,7 +254,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", i
                 clean[[hit[0] for hit in index.find(batch.column(text), hasher)]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = map_batches(docs, run, docs.schema)
     return docs
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstack.llm.wordhash import WordHasher, shingle_sets, slices, text_bytes
+from reelstack.llm.wordhash import WordHasher, map_batches, shingle_sets, slices, text_bytes
 from reelstack.operators.graph import connected_components
 from reelstack.session import cut_lineage
 
@@ -49,7 +49,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
                 counts += 0 if not len(grams) else np.bincount(grams >> np.uint64(64 - COUNTERS), minlength=len(counts))
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
-    return _total(docs.select("text").mapInArrow(run, "counts binary"), 1 << COUNTERS, np.int64, np.add)
+    return _total(map_batches(docs.select("text"), run, "counts binary"), 1 << COUNTERS, np.int64, np.add)
 
 
 def shingle_prefixes(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
@@ -75,7 +75,7 @@ def shingle_prefixes(docs: DataFrame, words: int, num: int, den: int) -> DataFra
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "prefix"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n bigint, digest binary, prefix array<bigint>")
+    return map_batches(docs, run, f"id {kind}, n bigint, digest binary, prefix array<bigint>")
 
 
 def candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
@@ -90,7 +90,7 @@ def candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], ["bits"])
 
     slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER)).alias("slot")
-    marks = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot).mapInArrow(mark, "bits binary")
+    marks = map_batches(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot), mark, "bits binary")
     bits = _total(marks, 1 << FILTER >> 3, np.uint8, np.bitwise_or)
 
     def run(batches):
@@ -103,7 +103,7 @@ def candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "grams"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text", slot).mapInArrow(run, f"id {kind}, grams binary")
+    return map_batches(docs.select("id", "text", slot), run, f"id {kind}, grams binary")
 
 
 def verify(pairs: DataFrame, docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
@@ -122,7 +122,7 @@ def verify(pairs: DataFrame, docs: DataFrame, words: int, num: int, den: int) ->
                 keep.append(den * same >= num * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(run, pairs.schema)
+    return map_batches(pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y"), run, pairs.schema)
 
 
 def prune(pairs: DataFrame, groups: DataFrame, num: int, den: int) -> DataFrame:

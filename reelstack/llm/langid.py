@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.llm.quality import fold
-from reelstack.llm.wordhash import LOWER, WordHasher, slices, text_bytes
+from reelstack.llm.wordhash import LOWER, WordHasher, map_batches, slices, text_bytes
 
 BITS = 16
 SAMPLE = 2000  # expected number of texts a fit uses per language
@@ -32,12 +32,15 @@ for _i, (_a, _b) in enumerate(SCRIPTS.values()):
     SCRIPT[_a : _b + 1] = _i + 1
 
 
-def trigrams(raw: np.ndarray) -> np.ndarray:
-    """Slot of the trigram around each byte, letters in lower case, other ASCII as one class."""
+def trigrams(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Slot of the trigram around each byte, letters in lower case, other ASCII as one class. Texts
+    start at ``at``; no trigram reaches into another text."""
     low = LOWER[raw].astype(np.uint32)
     low[(low < 128) & ((low < 97) | (low > 122))] = 32
-    padded = np.concatenate([[32], low, [32]]).astype(np.uint32)
-    code = (padded[:-2] << np.uint32(16)) | (padded[1:-1] << np.uint32(8)) | padded[2:]
+    before, after = np.roll(low, 1), np.roll(low, -1)
+    filled = at[1:] > at[:-1]
+    before[at[:-1][filled]] = after[at[1:][filled] - 1] = 32
+    code = (before << np.uint32(16)) | (low << np.uint32(8)) | after
     return (code * np.uint32(2654435761)) >> np.uint32(32 - BITS)
 
 
@@ -54,10 +57,12 @@ class LanguageModel:
         self.written[0] = True
 
 
-def word_scores(model: LanguageModel, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def word_scores(
+    model: LanguageModel, raw: np.ndarray, at: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """Score of each word under each language."""
     script = SCRIPT[raw]
-    slots = trigrams(raw)
+    slots = trigrams(raw, at)
     edges = np.stack([starts, ends], 1).ravel()
     last = edges[-1] == len(raw)
     total = np.empty((len(starts), len(model.names)), np.float32)
@@ -95,7 +100,7 @@ def label(model: LanguageModel, column: pa.Array, hasher: WordHasher):
     ascii_letters = letters[at[1:]] > letters[at[:-1]]
     if not len(starts) or not k:
         return [("und", 0.0, [])] * n
-    scores = word_scores(model, raw, starts, ends)
+    scores = word_scores(model, raw, at, starts, ends)
     sums = np.concatenate([np.zeros((1, k)), np.cumsum(scores, 0, dtype=np.float64)])
     totals = sums[first[1:]] - sums[first[:-1]]
     top = totals.argmax(1)
@@ -150,7 +155,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int =
             for name, a, b in zip(batch.column("lang").to_pylist(), at[:-1].tolist(), at[1:].tolist()):
                 if name not in counts:
                     counts[name], scripts[name] = np.zeros(1 << BITS, np.int64), np.zeros(len(SCRIPTS) + 1, np.int64)
-                np.add.at(counts[name], trigrams(raw[a:b]), 1)
+                counts[name] += np.bincount(trigrams(raw[a:b], np.array([0, b - a])), minlength=1 << BITS)
                 found = np.bincount(SCRIPT[raw[a:b]], minlength=len(SCRIPTS) + 1)
                 found[0] = 0
                 scripts[name] += found
@@ -160,7 +165,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["lang", "counts", "scripts"])
 
     # The sample has a fixed size, so a few tasks count it and their tables fit the driver.
-    found = rows.where(drawn).repartition(4).mapInArrow(run, "lang string, counts binary, scripts binary")
+    found = map_batches(rows.where(drawn).repartition(4), run, "lang string, counts binary, scripts binary")
     counts, scripts = {}, {}
     for r in found.toLocalIterator():
         counts[r["lang"]] = counts.get(r["lang"], 0) + np.frombuffer(r["counts"], np.int64)
@@ -184,7 +189,7 @@ def identify(docs: DataFrame, model: LanguageModel, id: str = "doc_id", text: st
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id)
+    return map_batches(rows, run, schema).withColumnRenamed("id", id)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

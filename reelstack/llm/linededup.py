@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstack.llm.wordhash import WordHasher, mix, slices, text_bytes
+from reelstack.llm.wordhash import WordHasher, map_batches, mix, slices, text_bytes
 
 NOISE = 40  # no repeat of fewer words is deleted
 SURE = 50  # every repeat of this many words in whole lines is found
@@ -95,7 +95,7 @@ def fingerprints(docs: DataFrame, id: str, text: str) -> DataFrame:
                 names = ["id", "gram", "first", "last", "before", "before_at", "after", "after_at"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return rows.mapInArrow(run, FINGERPRINT.format(type=rows.schema["id"].dataType.simpleString()))
+    return map_batches(rows, run, FINGERPRINT.format(type=rows.schema["id"].dataType.simpleString()))
 
 
 def _shared(a: str, b: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstack.llm.wordhash import SPACE, WordHasher, slices, text_bytes
+from reelstack.llm.wordhash import SPACE, WordHasher, map_batches, slices, text_bytes
 
 CAPACITY = 2048
 END_TOKEN = 1
@@ -84,7 +84,7 @@ class Encoder:
     once per worker; the rest is a table lookup by word hash.
     """
 
-    LIMIT = 4_000_000  # distinct words kept; the table starts afresh beyond that
+    LIMIT = 1_000_000  # distinct words kept; the table starts afresh beyond that
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -253,7 +253,7 @@ def pack_documents(
 
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, SCHEMA.format(id="id", type=kind)).withColumnRenamed("id", id)
+    return map_batches(rows, run, SCHEMA.format(id="id", type=kind)).withColumnRenamed("id", id)
 
 
 def pack_table(spark: SparkSession, sf_dir: str) -> DataFrame:

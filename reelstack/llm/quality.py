@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from reelstack.llm.wordhash import WordHasher, distinct, slices, text_bytes
+from reelstack.llm.wordhash import WordHasher, distinct, map_batches, slices, text_bytes
 
 BITS = 17  # each kind of feature has 2**BITS slots
 SAMPLE = 6000  # most labelled texts a fit uses
@@ -112,7 +112,7 @@ def train(
             columns = [batch.column("id").cast(pa.string()), batch.column("y"), pa.array(rows, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "y", "row"])
 
-    found = texts.mapInArrow(run, "id string, y int, row binary").toArrow().sort_by("id")
+    found = map_batches(texts, run, "id string, y int, row binary").toArrow().sort_by("id")
     rows = [np.frombuffer(r, np.uint32) for r in found.column("row").to_pylist()]
     y = np.array(found.column("y").to_pylist(), dtype=np.int64) * 2 - 1
     if len(set(y.tolist())) < 2:
@@ -138,7 +138,7 @@ def score_documents(docs: DataFrame, model: QualityModel, text: str = "text", sc
             chance = model.score(features(batch.column(text), hasher))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, score])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add(score, DoubleType()))
+    return map_batches(docs, run, StructType([*docs.schema.fields]).add(score, DoubleType()))
 
 
 def fold(id: Column, folds: int) -> Column:

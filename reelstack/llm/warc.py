@@ -26,6 +26,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstack.llm.wordhash import map_batches
 from reelstack.session import cut_lineage, new_run_dir
 
 BLOCK = 1000  # captures in an index block
@@ -149,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
         if out is not None:
             out.close()
 
-    return cut_lineage(rows.mapInArrow(run, "key string, page_id bigint, file string, at bigint, size bigint"))
+    return cut_lineage(map_batches(rows, run, "key string, page_id bigint, file string, at bigint, size bigint"))
 
 
 def _info(name: str) -> bytes:
@@ -179,7 +180,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
             out.close()
 
     ordered = captures.select("key", "page_id", "file", "at", "size").orderBy("key", "page_id")
-    return cut_lineage(ordered.mapInArrow(run, "key string, page_id bigint, file string, at bigint, size bigint"))
+    return cut_lineage(map_batches(ordered, run, "key string, page_id bigint, file string, at bigint, size bigint"))
 
 
 def _and_last(batches):
@@ -219,7 +220,7 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
 
     # One task reads a few blocks; a block is at most ``BLOCK`` records.
     tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return directory.repartition(tasks).mapInArrow(run, RECORD)
+    return map_batches(directory.repartition(tasks), run, RECORD)
 
 
 def look_up(urls: DataFrame, directory: DataFrame, folder: str, url: str = "url") -> DataFrame:
@@ -244,7 +245,7 @@ def look_up(urls: DataFrame, directory: DataFrame, folder: str, url: str = "url"
                     records += [parse_record(read(*capture[2:])) | {"wanted": wanted} for capture in block[a:b]]
             yield pa.RecordBatch.from_pylist(records, pa.schema([("wanted", pa.string()), *RECORD_TYPES]))
 
-    return urls.select(F.col(url)).mapInArrow(run, "wanted string, " + RECORD)
+    return map_batches(urls.select(F.col(url)), run, "wanted string, " + RECORD)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+BATCH = 4 << 20  # bytes of a batch that goes to a Python worker
 SEGMENT = 1 << 20  # bytes hashed at a time: bounds the temporary arrays
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -44,6 +46,13 @@ def slices(batches, column: str, limit: int = 2 << 20):
             start = end
 
 
+def map_batches(rows: DataFrame, run, schema) -> DataFrame:
+    """``mapInArrow`` with batches bounded in bytes for this session: by default Spark bounds only
+    their number of rows, and ten thousand long texts would not fit a worker."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
+    return rows.mapInArrow(run, schema)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
