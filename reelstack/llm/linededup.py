@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.llm.wordhash import WordHasher, map_batches, mix, slices, text_bytes
+from reelstack.session import cut_lineage
 
 NOISE = 40  # no repeat of fewer words is deleted
 SURE = 50  # every repeat of this many words in whole lines is found
@@ -107,7 +108,7 @@ def _shared(a: str, b: str) -> Column:
 def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``runs``: the ranges of line numbers that repeat an earlier run, for each text
     with any. Earlier means a smaller id, or the same text further up."""
-    marks = fingerprints(docs, id, text)
+    marks = cut_lineage(fingerprints(docs, id, text))  # read twice: for the sources and for their repeats
     place = F.struct("id", "first", "before", "after")
     source = marks.groupBy("gram").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
     source = source.select(
