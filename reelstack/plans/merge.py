@@ -1,72 +1,31 @@
-"""Keyed merges (upserts) into partitioned Parquet tables, without a table format.
+"""Keyed merges (upserts) stored as deltas and reduced on read, without a table format.
 
-A merged table is stored partitioned — by a hash bucket of its key, or by a date — and a
-merge rewrites only the partitions its batch touches: the touched partitions are read
-(partition pruning), combined with the batch, staged once as Parquet, and written back with
-dynamic partition overwrite. Untouched partitions are never read or written.
+A merge reduces its batch by key and writes the result as a ``batch=<id>`` folder of its own.
+It neither reads nor rewrites what earlier merges wrote, so its cost follows the batch, and a
+stop at any point loses nothing: running the batch again overwrites its own folder. Readers
+reduce all deltas to one row per key. The winning row is a maximum (or minimum) under a total
+order, so the result does not depend on how the rows were split into batches.
 
-Merges are idempotent. The winning row of a key is a maximum under a total order, so
-merging a row twice cannot change it, and row counts are kept per batch id in a map, so
-re-applying a batch replaces its own contribution instead of adding to it. A merge that
-stops part-way can simply be run again.
+Reading costs one shuffle over all deltas. When many have gathered, write the current rows as
+the only delta of a new table with ``write_delta`` and go on with that one.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import norm_text
-from reelstack.session import cut_lineage, new_run_dir
+from reelstack.session import new_run_dir
 from reelstack.sources.tables import read_bronze_table
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def merge_contributions(state: DataFrame, key: str) -> DataFrame:
-    """Per key, one (batch id -> count) map with each batch counted once."""
-    entries = state.select(key, F.explode("contrib").alias("b", "n")).groupBy(key, "b").agg(F.max("n").alias("n"))
-    return entries.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("contrib"))
-
-
-def total_of(contrib: Column) -> Column:
-    return F.aggregate(F.map_values(contrib), F.lit(0).cast("bigint"), lambda a, x: a + x)
-
 
-def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, part_col: str,
-               combine: Callable[[DataFrame], DataFrame], key: str) -> None:
-    """Merge state rows ``updates`` into the table at ``table_dir``, partition by partition.
-
-    ``combine`` reduces a union of existing and new state rows to one row per key. Existing
-    partitions are touched when the batch writes to them or already holds one of its keys.
-    """
-    if not table_exists(spark, table_dir):
-        # Rows of one partition value go to few tasks (adaptive execution splits a hot
-        # value), so a partition is a few files rather than one file per task.
-        combine(updates).hint("rebalance", part_col).write.partitionBy(part_col).parquet(table_dir)
-        return
-    current = spark.read.parquet(table_dir)
-    keys = updates.select(key).distinct()
-    holding = current.select(key, part_col).join(keys, key, "left_semi").select(part_col)
-    touched = [r[0] for r in updates.select(part_col).union(holding).distinct().collect()]
-    existing = current.where(F.col(part_col).isin(touched))
-    staged = cut_lineage(combine(existing.unionByName(updates.select(*existing.columns))))
-    (staged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(table_dir))
+def write_delta(rows: DataFrame, table_dir: str, batch_id: str, *partition_by: str) -> None:
+    """Write the reduced rows of one batch, replacing an earlier attempt of the same batch."""
+    if partition_by:
+        # Adaptive execution gives each partition value few files and splits a hot one.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table_dir}/batch={batch_id}")
 
 
 # ---------------------------------------------------------------------------------------
@@ -75,39 +34,29 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, part_col
 PAYMENT_VALUES = ["subscription_id", "amount", "payment_date", "payment_status", "payment_method", "user_id"]
 
 
-def _payment_order(v: Column) -> Column:
-    not_pending = F.coalesce(norm_text(v["payment_status"]) != "pending", F.lit(True))
-    return F.struct(not_pending, v["payment_date"], v["amount"], v["payment_status"], v["payment_method"],
-                    v["subscription_id"], v["user_id"])
-
-
-def payment_updates(batch: DataFrame, batch_id: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """State rows of one export batch: per payment id its best row and row count."""
-    v = F.struct(*PAYMENT_VALUES)
-    return (
-        batch.where(F.col("payment_id").isNotNull())
-        .select("payment_id", v.alias("v"))
-        .groupBy("payment_id")
-        .agg(F.max_by("v", _payment_order(F.col("v"))).alias("v"), F.count(F.lit(1)).alias("n"))
-        .select("payment_id", "v", F.create_map(F.lit(batch_id), F.col("n")).alias("contrib"),
-                bucket_of(F.col("payment_id"), buckets).alias("bucket"))
-    )
+def _reduce_payments(rows: DataFrame) -> DataFrame:
+    not_pending = F.coalesce(norm_text("payment_status") != "pending", F.lit(True))
+    order = F.struct(not_pending, "payment_date", "amount", "payment_status", "payment_method", "subscription_id", "user_id")
+    return rows.groupBy("payment_id").agg(
+        F.max_by(F.struct(*PAYMENT_VALUES), order).alias("v"), F.sum("n_rows").alias("n_rows")
+    ).select("payment_id", "v.*", "n_rows")
 
 
-def combine_payments(state: DataFrame) -> DataFrame:
-    best = state.groupBy("payment_id", "bucket").agg(F.max_by("v", _payment_order(F.col("v"))).alias("v"))
-    return best.join(merge_contributions(state, "payment_id"), "payment_id")
+def one_row_per_payment(payments: DataFrame) -> DataFrame:
+    """The winning row of each payment id and how many rows carry that id."""
+    return _reduce_payments(payments.where(F.col("payment_id").isNotNull()).select(
+        "payment_id", *PAYMENT_VALUES, F.lit(1).cast("bigint").alias("n_rows")))
 
 
-def merge_payments(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str) -> None:
-    merge_into(spark, table_dir, payment_updates(batch, batch_id), "bucket", combine_payments, "payment_id")
+def merge_payments(table_dir: str, batch: DataFrame, batch_id: str) -> None:
+    """Merge one export. Rows have no identity of their own, so only the batch id tells a
+    repeated export from a new one with equal rows: the former changes nothing, the latter
+    adds to ``n_rows``."""
+    write_delta(one_row_per_payment(batch), table_dir, batch_id)
 
 
 def current_payments(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = spark.read.parquet(table_dir)
-    return t.select("payment_id", *[F.col(f"v.{c}").alias(c) for c in PAYMENT_VALUES],
-                    total_of(F.col("contrib")).alias("n_rows")).select(
-        "payment_id", "subscription_id", "amount", "payment_date", "payment_status", "payment_method", "user_id", "n_rows")
+    return _reduce_payments(spark.read.parquet(table_dir))
 
 
 # ---------------------------------------------------------------------------------------
@@ -117,72 +66,50 @@ def current_payments(spark: SparkSession, table_dir: str) -> DataFrame:
 SUBSCRIPTION_VALUES = ["user_id", "plan", "start_date", "end_date", "status"]
 
 
-def _subscription_order(v: Column) -> Column:
-    return F.struct(v["end_date"].isNotNull(), v["end_date"], v["status"], v["plan"], v["user_id"], v["start_date"])
-
-
-def subscription_updates(batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """State rows of a snapshot batch: best row and the hashes of its distinct versions."""
-    v = F.struct(*SUBSCRIPTION_VALUES)
-    return (
-        batch.where(F.col("subscription_id").isNotNull())
-        .select("subscription_id", v.alias("v"), F.xxhash64(*SUBSCRIPTION_VALUES).alias("h"))
-        .groupBy("subscription_id")
-        .agg(F.max_by("v", _subscription_order(F.col("v"))).alias("v"),
-             F.array_sort(F.collect_set("h")).alias("versions"))
-        .withColumn("bucket", bucket_of(F.col("subscription_id"), buckets))
-    )
+def one_row_per_subscription(subscriptions: DataFrame) -> DataFrame:
+    """The winning row of each subscription id and its number of distinct rows."""
+    order = F.struct(F.col("end_date").isNotNull(), "end_date", "status", "plan", "user_id", "start_date")
+    return _distinct_subscriptions(subscriptions).groupBy("subscription_id").agg(
+        F.max_by(F.struct(*SUBSCRIPTION_VALUES), order).alias("v"), F.count(F.lit(1)).alias("n_versions")
+    ).select("subscription_id", "v.*", "n_versions")
 
 
-def combine_subscriptions(state: DataFrame) -> DataFrame:
-    return state.groupBy("subscription_id", "bucket").agg(
-        F.max_by("v", _subscription_order(F.col("v"))).alias("v"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-    )
+def _distinct_subscriptions(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("subscription_id").isNotNull()).select("subscription_id", *SUBSCRIPTION_VALUES).distinct()
 
 
-def merge_subscriptions(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
-    merge_into(spark, table_dir, subscription_updates(batch), "bucket", combine_subscriptions, "subscription_id")
+def merge_subscriptions(table_dir: str, batch: DataFrame, batch_id: str) -> None:
+    """Merge one batch of snapshots. Its distinct rows are kept, so a row that arrives again
+    in any batch counts once."""
+    write_delta(_distinct_subscriptions(batch), table_dir, batch_id)
 
 
 def current_subscriptions(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = spark.read.parquet(table_dir)
-    return t.select("subscription_id", *[F.col(f"v.{c}").alias(c) for c in SUBSCRIPTION_VALUES],
-                    F.size("versions").cast("bigint").alias("n_versions")).select(
-        "subscription_id", "user_id", "plan", "start_date", "end_date", "status", "n_versions")
+    return one_row_per_subscription(spark.read.parquet(table_dir))
 
 
 # ---------------------------------------------------------------------------------------
 # Viewing logs stored by viewing day: the earliest delivery of an event wins.
 
-LATE_VALUES = ["received_at", "user_id", "content_id", "watch_time_m", "date"]
+# Declared, so that a table without any event can be read too.
+VIEWING_EVENTS = ("log_id bigint, received_at timestamp_ntz, user_id string, content_id string, "
+                  "watch_time_m double, n_deliveries bigint, date date")
 
 
-def late_updates(batch: DataFrame, batch_id: str) -> DataFrame:
-    v = F.struct(*LATE_VALUES)
-    rows = batch.where(F.col("log_id").isNotNull() & F.col("date").isNotNull())
-    return (
-        rows.select("log_id", v.alias("v"))
-        .groupBy("log_id")
-        .agg(F.min("v").alias("v"), F.count(F.lit(1)).alias("n"))
-        .select("log_id", "v", F.create_map(F.lit(batch_id), F.col("n")).alias("contrib"), F.col("v.date").alias("day"))
-    )
-
+def _reduce_views(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("received_at", "user_id", "content_id", "watch_time_m", "date"))
+    return rows.groupBy("log_id").agg(first.alias("v"), F.sum("n_deliveries").alias("n_deliveries")).select(
+        "log_id", "v.user_id", "v.content_id", "v.watch_time_m", "v.date", "v.received_at", "n_deliveries")
 
-def combine_late(state: DataFrame) -> DataFrame:
-    best = state.groupBy("log_id").agg(F.min("v").alias("v"))
-    return best.join(merge_contributions(state, "log_id"), "log_id").withColumn("day", F.col("v.date"))
 
-
-def merge_viewing_logs(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str) -> None:
-    """Merge a batch of deliveries; only the viewing days it touches are rewritten."""
-    merge_into(spark, table_dir, late_updates(batch, batch_id), "day", combine_late, "log_id")
+def merge_viewing_logs(table_dir: str, batch: DataFrame, batch_id: str) -> None:
+    """Merge one batch of deliveries, adding files only to the viewing days that it names."""
+    rows = batch.where(F.col("log_id").isNotNull() & F.col("date").isNotNull())
+    write_delta(_reduce_views(rows.withColumn("n_deliveries", F.lit(1).cast("bigint"))), table_dir, batch_id, "date")
 
 
 def current_viewing_logs(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = spark.read.parquet(table_dir)
-    return t.select("log_id", "v.user_id", "v.content_id", "v.watch_time_m", "v.date", "v.received_at",
-                    total_of(F.col("contrib")).alias("n_deliveries"))
+    return _reduce_views(spark.read.schema(VIEWING_EVENTS).parquet(table_dir))
 
 
 # ---------------------------------------------------------------------------------------
@@ -191,19 +118,19 @@ def current_viewing_logs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def payments_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "payments_upsert") + "/payments_current"
-    merge_payments(spark, path, read_bronze_table(spark, folder, "payments"), "export")
+    merge_payments(path, read_bronze_table(spark, folder, "payments"), "export")
     return current_payments(spark, path)
 
 
 def subscriptions_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "subscriptions_upsert") + "/subscriptions_current"
-    merge_subscriptions(spark, path, read_bronze_table(spark, folder, "subscriptions"))
+    merge_subscriptions(path, read_bronze_table(spark, folder, "subscriptions"), "export")
     return current_subscriptions(spark, path)
 
 
 def viewing_logs_late_merge_query(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "viewing_logs_late_merge") + "/viewing_logs_by_day"
-    merge_viewing_logs(spark, path, read_bronze_table(spark, folder, "viewing_logs"), "export")
+    merge_viewing_logs(path, read_bronze_table(spark, folder, "viewing_logs"), "export")
     return current_viewing_logs(spark, path)
 
 
