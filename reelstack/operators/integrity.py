@@ -7,11 +7,11 @@ table is then a single row in every shuffle that follows.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstack.sources.tables import Bronze, write_table
+from reelstack.session import cut_lineage, new_run_dir
+from reelstack.sources.tables import Bronze, read_bronze_table, write_table
 
 # Table -> key column of the duplicate-key report.
 TABLE_KEYS = {
@@ -135,17 +135,31 @@ def quarantine_viewing_logs(viewing_logs: DataFrame, users: DataFrame, titles: D
 def split_viewing_logs(viewing_logs: DataFrame, users: DataFrame, titles: DataFrame, clean_dir: str,
                        quarantine_dir: str) -> tuple[str, str]:
     """Write clean rows and the quarantine to their own tables; return the two paths."""
-    c = classify_viewing_logs(viewing_logs, users, titles).cache()
-    try:
-        clean = write_table(c.where(F.size("reasons") == 0).drop("reasons"), clean_dir, "viewing_logs")
-        bad = write_table(c.where(F.size("reasons") > 0).select("log_id", "user_id", "content_id", "date",
-                                                               "received_at", "reasons"),
-                          quarantine_dir, "viewing_logs_quarantine")
-    finally:
-        c.unpersist()
+    c = cut_lineage(classify_viewing_logs(viewing_logs, users, titles))
+    clean = write_table(c.where(F.size("reasons") == 0).drop("reasons"), clean_dir, "viewing_logs")
+    bad = write_table(c.where(F.size("reasons") > 0).select("log_id", "user_id", "content_id", "date",
+                                                           "received_at", "reasons"),
+                      quarantine_dir, "viewing_logs_quarantine")
     return clean, bad
 
 
+def catalogue_conflicts(titles: DataFrame) -> DataFrame:
+    """Content ids whose catalogue rows disagree, with every conflicting value.
+
+    A column with fewer than two different values gives an empty list; NULL is no value.
+    """
+    columns = {"genres": "genre", "types": "content_type", "years": "release_date", "durations": "duration_min"}
+    found = titles.where(F.col("content_id").isNotNull()).groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.array_sort(F.collect_set(c)).alias(name) for name, c in columns.items()])
+    conflicting = [F.filter(name, lambda _, n=name: F.size(n) > 1).alias(name) for name in columns]
+    return found.select("content_id", "n_rows", *conflicting).where(
+        F.greatest(*[F.size(name) for name in columns]) > 0)
+
+
+def catalogue_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue_conflicts(read_bronze_table(spark, folder, "titles"))
+
+
 def duplicate_key_report_query(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_key_report(Bronze.read(spark, folder))
 
@@ -155,8 +169,11 @@ def orphan_reference_report_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def quarantine_viewing_logs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean rows and the quarantine as tables of a new run; return the quarantine."""
     b = Bronze.read(spark, folder)
-    return quarantine_viewing_logs(b.viewing_logs, b.users, b.content)
+    run = new_run_dir(spark, "quarantine_viewing_logs")
+    _, quarantine = split_viewing_logs(b.viewing_logs, b.users, b.content, f"{run}/clean", f"{run}/quarantine")
+    return spark.read.parquet(quarantine)
 
 
 # Reference SQL (DuckDB).
@@ -175,6 +192,18 @@ FROM {ch} c"""
     for name, ch, cc, p, pc in RELATIONS
 )
 
+CATALOGUE_CONFLICTS_SQL = """
+WITH v AS (SELECT content_id, COUNT(*) AS n_rows, COALESCE(list_sort(list(DISTINCT genre) FILTER (WHERE genre IS NOT NULL)), []) AS genres,
+                  COALESCE(list_sort(list(DISTINCT content_type) FILTER (WHERE content_type IS NOT NULL)), []) AS types,
+                  COALESCE(list_sort(list(DISTINCT release_date) FILTER (WHERE release_date IS NOT NULL)), []) AS years,
+                  COALESCE(list_sort(list(DISTINCT duration_min) FILTER (WHERE duration_min IS NOT NULL)), []) AS durations
+           FROM titles WHERE content_id IS NOT NULL GROUP BY content_id)
+SELECT content_id, n_rows, CASE WHEN len(genres) > 1 THEN genres ELSE [] END AS genres,
+       CASE WHEN len(types) > 1 THEN types ELSE [] END AS types, CASE WHEN len(years) > 1 THEN years ELSE [] END AS years,
+       CASE WHEN len(durations) > 1 THEN durations ELSE [] END AS durations
+FROM v WHERE greatest(len(genres), len(types), len(years), len(durations)) > 1
+"""
+
 QUARANTINE_VIEWING_LOGS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY log_id, user_id, content_id, genre, watch_time_m, date, completion_flag
                                         ORDER BY received_at) AS rn FROM viewing_logs),

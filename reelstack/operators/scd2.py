@@ -1,79 +1,42 @@
 """Type-2 history of user attributes: one version per change of country, age or device.
 
-A history row is a version of a user's attributes with ``valid_from`` (first day it held)
-and ``valid_to`` (first day it no longer held; NULL while current) and ``is_current``.
-Applying a dated snapshot closes the current version of every user whose attributes
-changed and opens a new one; new users get a first version; users absent from the snapshot
-keep their current version (a snapshot may cover only some users).
-
-Stored, the history has two parts: closed versions, which are only ever appended, and
-current versions, which are rewritten per snapshot. A snapshot's work is therefore
-proportional to the current versions, not to the whole history.
+A version holds from ``valid_from`` (first day) to ``valid_to`` (first day it no longer held;
+NULL while current).
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstack.plans.merge import table_exists
-from reelstack.session import cut_lineage
+from reelstack.functions.expressions import norm_text, norm_upper, round_int
+from reelstack.sources.tables import read_table
 
 ATTRIBUTES = ["country", "age", "device_type"]
-HISTORY_COLUMNS = ["user_id", *ATTRIBUTES, "version", "valid_from", "valid_to", "is_current"]
-
-
-def snapshot_rows(snapshot: DataFrame) -> DataFrame:
-    """One attribute row per user id (the greatest, when a snapshot repeats an id)."""
-    return snapshot.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.max(F.struct(*ATTRIBUTES)).alias("a")).select("user_id", *[F.col(f"a.{c}").alias(c) for c in ATTRIBUTES])
 
 
-def apply_snapshot(current: DataFrame | None, snapshot: DataFrame, effective: date) -> tuple[DataFrame, DataFrame]:
-    """Apply a snapshot to the current versions; return (newly closed, new current)."""
-    snap = snapshot_rows(snapshot)
-    day = F.lit(effective).cast("date")
-    if current is None:
-        opened = snap.select("user_id", *ATTRIBUTES, F.lit(1).alias("version"), day.alias("valid_from"),
-                             F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"))
-        return opened.limit(0), opened
-    cur = current.select("user_id", *[F.col(c).alias(f"c_{c}") for c in ATTRIBUTES], "version", "valid_from")
-    in_cur = F.col("version").isNotNull()
-    in_snap = F.col("_in_snap")
-    j = cur.join(snap.withColumn("_in_snap", F.lit(True)), "user_id", "full_outer")
-    same = F.lit(True)
-    for c in ATTRIBUTES:
-        same = same & F.col(f"c_{c}").eqNullSafe(F.col(c))
-    changed = in_cur & F.coalesce(in_snap, F.lit(False)) & ~same
-    closed = j.where(changed).select(
-        "user_id", *[F.col(f"c_{c}").alias(c) for c in ATTRIBUTES], "version", "valid_from",
-        day.alias("valid_to"), F.lit(False).alias("is_current"))
-    new_current = j.select(
-        "user_id",
-        *[F.when(changed | ~in_cur, F.col(c)).otherwise(F.col(f"c_{c}")).alias(c) for c in ATTRIBUTES],
-        F.when(~in_cur, F.lit(1)).when(changed, F.col("version") + 1).otherwise(F.col("version")).alias("version"),
-        F.when(changed | ~in_cur, day).otherwise(F.col("valid_from")).alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    return closed, new_current
+def user_history(exports: DataFrame) -> DataFrame:
+    """Versions of each user's attributes from dated account exports.
 
+    The last export of a day gives the day's values. Spelling (case, surrounding space) is no
+    change, and an age outside 0 to 150 counts as unknown. Exports without a user are left out.
 
-def apply_snapshot_to_table(spark: SparkSession, table_dir: str, snapshot: DataFrame, effective: date) -> None:
-    """Apply a snapshot to the stored history at ``table_dir``."""
-    current_path = f"{table_dir}/current"
-    current = spark.read.parquet(current_path) if table_exists(spark, current_path) else None
-    closed, new_current = apply_snapshot(current, snapshot, effective)
-    staged = cut_lineage(new_current)
-    closed.write.mode("append").parquet(f"{table_dir}/closed")
-    staged.write.mode("overwrite").parquet(current_path)
+    Exports shrink to one row per user and day before the windows, so that even an account with
+    a large share of all exports has no more rows there than the history has days.
+    """
+    age = round_int("age")
+    values = F.struct(norm_upper("country").alias("country"), F.when(age.between(0, 150), age).alias("age"),
+                      norm_text("device_type").alias("device_type"))
+    days = exports.where(F.col("user_id").isNotNull()).groupBy("user_id", "export_date").agg(
+        F.max_by(values, "change_no").alias("v"))
+    in_order = Window.partitionBy("user_id").orderBy("export_date")
+    changes = days.withColumn("_changed", ~F.col("v").eqNullSafe(F.lag("v").over(in_order))).where("_changed")
+    until = F.lead("export_date").over(in_order)
+    return changes.select(
+        "user_id", *[F.col(f"v.{c}").alias(c) for c in ATTRIBUTES],
+        F.row_number().over(in_order).alias("version"), F.col("export_date").alias("valid_from"),
+        until.alias("valid_to"), until.isNull().alias("is_current"))
 
 
-def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = spark.read.parquet(f"{table_dir}/current").select(*HISTORY_COLUMNS)
-    closed_path = f"{table_dir}/closed"
-    if table_exists(spark, closed_path):
-        return spark.read.parquet(closed_path).select(*HISTORY_COLUMNS).unionByName(current)
-    return current
+def user_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    return user_history(read_table(spark, folder, "user_exports"))

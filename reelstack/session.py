@@ -49,10 +49,6 @@ def build_session(master: str | None = None, app_name: str = "reelstack", **conf
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, read from the session.
 
@@ -100,15 +96,16 @@ def run_concurrently(tasks) -> list:
     return [f.result() for f in futures]
 
 
-def cut_lineage(df):
+def cut_lineage(df, *partition_by: str):
     """Materialise ``df`` once as Parquet under the shared checkpoint folder; return the
     re-read frame.
 
     The written table survives the loss of the executors that computed it, is computed
     exactly once (an RDD checkpoint computes its input a second time unless cached), and
-    later readers get column pruning and filter pushdown.
+    later readers get column pruning and filter pushdown. With ``partition_by`` columns, a
+    reader that filters on them opens only the files it needs.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/reelstack/staged/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

@@ -8,16 +8,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelstack.schemas import BRONZE_SCHEMAS
+from reelstack.schemas import BRONZE_SCHEMAS, LOAD_LOG, REJECTED_ROWS
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Any other error is raised, so a storage fault is never taken for an absent table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a layer folder."""
     return spark.read.parquet(table_path(folder, name))
@@ -81,23 +96,16 @@ def create_table(df: DataFrame, folder: str, name: str) -> str:
 def ensure_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """The table at ``folder/name``, created empty with ``schema`` when absent."""
     path = table_path(folder, name)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    if read_if_exists(spark, path) is None:
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ensure_audit_tables(spark: SparkSession, audit_dir: str) -> None:
     """Create the reject audit and load log as empty tables if they do not exist yet."""
-    from reelstack.schemas import LOAD_LOG, REJECTED_ROWS
-    from pyspark.sql import types as T
-
     load_log = T.StructType(LOAD_LOG.fields + [T.StructField("load_timestamp", T.TimestampNTZType())])
     # The reject audit is partitioned by run; an empty first partition fixes its schema.
     rejects = f"{audit_dir.rstrip('/')}/rejected_rows"
-    try:
-        spark.read.parquet(rejects)
-    except Exception:
-        spark.createDataFrame([], REJECTED_ROWS).write.mode("errorifexists").parquet(f"{rejects}/run=_created")
+    if read_if_exists(spark, rejects) is None:
+        spark.createDataFrame([], REJECTED_ROWS).write.mode("append").parquet(f"{rejects}/run=created")
     ensure_table(spark, audit_dir, "bronze_load_log", load_log)

@@ -1,43 +1,43 @@
-"""Type-2 history against a brute-force replay of dated snapshots."""
+"""Type-2 history of user attributes against a replay of the exports in Python."""
 
 import datetime as dt
+import random
 
-from reelstack.operators import scd2 as SC
-
-SCHEMA = "user_id string, country string, age int, device_type string"
-
-
-def replay(snaps):
-    """Brute force: walk the snapshots, keeping every version of every user."""
-    history, current = [], {}
-    for day, rows in snaps:
-        latest = {}
-        for u, *attrs in rows:
-            if u is not None:
-                latest[u] = max(latest.get(u, tuple(attrs)), tuple(attrs), key=lambda a: tuple((x is not None, x) for x in a))
-        for u, attrs in latest.items():
-            if u not in current:
-                current[u] = (attrs, 1, day)
-            elif current[u][0] != attrs:
-                old_attrs, version, start = current[u]
-                history.append((u, *old_attrs, version, start, day, False))
-                current[u] = (attrs, version + 1, day)
-    history += [(u, *a, v, s, None, True) for u, (a, v, s) in current.items()]
-    return sorted(history, key=repr)
-
-
-def test_history_matches_replay(spark, tmp_path):
-    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
-    snaps = [
-        (d1, [("U1", "IN", 30, "tv"), ("U2", "US", 40, None), ("U3", None, None, "web")]),
-        (d2, [("U1", "IN", 31, "tv"), ("U2", "US", 40, None), ("U4", "DE", 20, "tv"), (None, "XX", 1, "x")]),
-        (d3, [("U1", "IN", 31, "tv"), ("U1", "GB", 31, "tv"), ("U3", None, None, "tv"), ("U4", "DE", 20, "tv")]),
-    ]
-    table = str(tmp_path / "history")
-    for day, rows in snaps:
-        SC.apply_snapshot_to_table(spark, table, spark.createDataFrame(rows, SCHEMA), day)
-    got = sorted((tuple(r) for r in SC.read_history(spark, table).collect()), key=repr)
-    assert got == replay(snaps)
-    # Reapplying the last snapshot changes nothing.
-    SC.apply_snapshot_to_table(spark, table, spark.createDataFrame(snaps[-1][1], SCHEMA), d3)
-    assert sorted((tuple(r) for r in SC.read_history(spark, table).collect()), key=repr) == got
+from reelstack.operators.scd2 import user_history
+
+SCHEMA = "change_no bigint, export_date date, user_id string, country string, age double, device_type string"
+
+
+def replay(rows):
+    """Walk the exports in order, keeping every version of every user."""
+    days = {}
+    for _, day, user, *values in sorted(set(rows), key=lambda r: r[0]):
+        if user is not None:
+            days.setdefault(user, {})[day] = tuple(values)
+    out = []
+    for user, by_day in days.items():
+        versions = []
+        for day in sorted(by_day):
+            if not versions or versions[-1][0] != by_day[day]:
+                versions.append((by_day[day], day))
+        for i, (values, start) in enumerate(versions):
+            end = versions[i + 1][1] if i + 1 < len(versions) else None
+            out.append((user, *values, i + 1, start, end, end is None))
+    return sorted(out, key=repr)
+
+
+def test_history_matches_replay(spark):
+    rng = random.Random(5)
+    rows = [(n, dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(40)), rng.choice(["U1", "U2", "U3", None]),
+             rng.choice(["IN", "US", None]), rng.choice([30.0, 31.0, None]), rng.choice(["tv", "web"])) for n in range(300)]
+    rows += rows[:20]
+    got = sorted((tuple(r) for r in user_history(spark.createDataFrame(rows, SCHEMA)).collect()), key=repr)
+    assert got == replay(rows)
+
+
+def test_spelling_and_impossible_ages_are_no_change(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(1, day, "U1", "in ", 200.0, "TV"), (2, day + dt.timedelta(days=1), "U1", "IN", None, "tv ")]
+    got = [tuple(r) for r in user_history(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert got == [("U1", "IN", None, "tv", 1, day, None, True)]
+    assert user_history(spark.createDataFrame([], SCHEMA)).count() == 0
