@@ -151,7 +151,7 @@ def catalogue_conflicts(titles: DataFrame) -> DataFrame:
     columns = {"genres": "genre", "types": "content_type", "years": "release_date", "durations": "duration_min"}
     found = titles.where(F.col("content_id").isNotNull()).groupBy("content_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.array_sort(F.collect_set(c)).alias(name) for name, c in columns.items()])
-    conflicting = [F.filter(name, lambda _, n=name: F.size(n) > 1).alias(name) for name in columns]
+    conflicting = [F.when(F.size(name) > 1, F.col(name)).otherwise(F.slice(name, 1, 0)).alias(name) for name in columns]
     return found.select("content_id", "n_rows", *conflicting).where(
         F.greatest(*[F.size(name) for name in columns]) > 0)
 

@@ -12,12 +12,13 @@ Conventions shared by these reports:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import month_start, norm_text, norm_upper
+from reelstack.plans.merge import PAYMENTS_UPSERT_SQL, one_row_per_payment
 from reelstack.schemas import MONEY_TOTAL
-from reelstack.sources.tables import read_bronze_table
+from reelstack.sources.tables import read_bronze_table, read_table
 
 PAYMENT_COLUMNS = ["payment_id", "subscription_id", "amount", "payment_date", "payment_status",
                    "payment_method", "user_id"]
@@ -318,3 +319,49 @@ FROM payments p JOIN subscriptions s ON p.subscription_id = s.subscription_id
 WHERE p.payment_date IS NOT NULL AND s.start_date IS NOT NULL
   AND (p.payment_date < s.start_date OR (s.end_date IS NOT NULL AND p.payment_date > s.end_date))
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Retries of failed charges
+
+RETRY_DAYS = 30
+
+
+def payment_retry_outcomes(payments: DataFrame, retries: DataFrame) -> DataFrame:
+    """For each failed payment, its retries within ``RETRY_DAYS`` and the first that was paid.
+
+    The join also matches on blocks of days as long as the window, so that a subscription with
+    very many attempts is compared only around the date of each payment.
+    """
+    def block(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (RETRY_DAYS + 1))
+
+    kept = ["payment_id", "subscription_id", "payment_date", "payment_method"]
+    failed = one_row_per_payment(payments).where(norm_text("payment_status") == "failed").select(
+        *kept, F.explode(F.array(block("payment_date"), block("payment_date") + 1)).alias("block"))
+    tries = retries.dropDuplicates(["retry_id"]).select(
+        "retry_id", F.col("subscription_id").alias("tried"), "attempt_date",
+        (norm_text("status") == "paid").alias("paid"), block("attempt_date").alias("tried_block"))
+    within = ((F.col("subscription_id") == F.col("tried")) & (F.col("block") == F.col("tried_block"))
+              & F.col("attempt_date").between(F.col("payment_date"), F.date_add("payment_date", RETRY_DAYS)))
+    first_paid = F.min(F.when(F.col("paid"), F.struct("attempt_date", "retry_id")))
+    return failed.join(tries, within, "left").groupBy(*kept).agg(
+        F.count("retry_id").alias("attempts"), first_paid.alias("p")
+    ).select(*kept, "attempts", F.col("p").isNotNull().alias("recovered"), F.col("p.retry_id").alias("paid_by"),
+             F.datediff("p.attempt_date", "payment_date").alias("days_to_success"))
+
+
+def payment_retry_outcomes_query(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_retry_outcomes(read_bronze_table(spark, folder, "payments"), read_table(spark, folder, "payment_retries"))
+
+
+PAYMENT_RETRY_OUTCOMES_SQL = f"""
+WITH f AS (SELECT * FROM ({PAYMENTS_UPSERT_SQL}) WHERE lower(trim(payment_status)) = 'failed'),
+     r AS (SELECT DISTINCT retry_id, subscription_id, attempt_date, lower(trim(status)) = 'paid' AS paid FROM payment_retries)
+SELECT f.payment_id, f.subscription_id, f.payment_date, f.payment_method, COUNT(r.retry_id) AS attempts,
+       COALESCE(bool_or(r.paid), FALSE) AS recovered,
+       arg_min(r.retry_id, (r.attempt_date, r.retry_id)) FILTER (WHERE r.paid) AS paid_by,
+       CAST(MIN(r.attempt_date) FILTER (WHERE r.paid) - f.payment_date AS INTEGER) AS days_to_success
+FROM f LEFT JOIN r ON r.subscription_id = f.subscription_id AND r.attempt_date BETWEEN f.payment_date AND f.payment_date + 30
+GROUP BY 1, 2, 3, 4
+"""

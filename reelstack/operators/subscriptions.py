@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import month_start, norm_text, status_norm
+from reelstack.plans.merge import SUBSCRIPTIONS_UPSERT_SQL, one_row_per_subscription
 from reelstack.session import cut_lineage
 from reelstack.sources.tables import read_bronze_table
 
@@ -258,3 +259,43 @@ WITH p AS (SELECT user_id, subscription_id, MIN(start_date) AS s, MAX(end_date)
 SELECT user_id, subscription_a, subscription_b, overlap_start, overlap_end,
        CAST(overlap_end - overlap_start + 1 AS INTEGER) AS overlap_days FROM x
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Survival
+
+
+def subscription_survival(subscriptions: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per plan: the share of subscriptions not cancelled after each length.
+
+    Subscriptions that still run, or ended in another way, count as at risk for as long as they
+    are known to have lasted. The windows hold one row per plan and day count.
+    """
+    s = one_row_per_subscription(subscriptions).where(
+        F.col("start_date").isNotNull() & F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(True)))
+    last = F.lit(s.agg(F.greatest(F.max("start_date"), F.max("end_date"))).first()[0]).cast("date")
+    ended = (status_norm("status") == "cancelled") & F.col("end_date").isNotNull()
+    lengths = s.groupBy(
+        norm_text("plan").alias("plan"), F.datediff(F.coalesce("end_date", last), "start_date").alias("days")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(ended, 1)).alias("cancelled"))
+    plan = Window.partitionBy("plan")
+    at_risk = lengths.withColumn("at_risk", F.sum("n").over(plan.orderBy(F.desc("days")))).where(F.col("cancelled") > 0)
+    survival = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(plan.orderBy("days"))
+    return at_risk.select("plan", "days", "at_risk", "cancelled", survival.alias("survival"))
+
+
+def subscription_survival_query(spark: SparkSession, folder: str) -> DataFrame:
+    return subscription_survival(read_bronze_table(spark, folder, "subscriptions"))
+
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+WITH s AS (SELECT * FROM ({SUBSCRIPTIONS_UPSERT_SQL}) WHERE start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)),
+     t AS (SELECT lower(trim(plan)) AS plan,
+                  CAST(COALESCE(end_date, (SELECT greatest(MAX(start_date), MAX(end_date)) FROM s)) - start_date AS INTEGER) AS days,
+                  lower(trim(status)) IN ('cancelled', 'canceled') AND end_date IS NOT NULL AS gone FROM s),
+     g AS (SELECT plan, days, COUNT(*) AS n, COUNT(*) FILTER (WHERE gone) AS cancelled FROM t GROUP BY 1, 2),
+     r AS (SELECT *, SUM(n) OVER (PARTITION BY plan ORDER BY days DESC) AS at_risk FROM g)
+SELECT plan, days, CAST(at_risk AS BIGINT) AS at_risk, cancelled,
+       product(1 - cancelled / at_risk) OVER (PARTITION BY plan ORDER BY days) AS survival
+FROM r WHERE cancelled > 0
+"""

@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("users", "titles", "subscriptions", "payments", "viewing_logs", "landing_lines")
+TABLES = ("users", "titles", "subscriptions", "payments", "viewing_logs", "landing_lines", "payment_retries")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -2,9 +2,12 @@
 
 import pytest
 
+from reelstack.operators import integrity as IN
+from reelstack.operators import profile as P
 from reelstack.operators import revenue as RV
 from reelstack.operators import subscriptions as SB
 from reelstack.operators import viewing as VW
+from reelstack.plans import refresh as R
 
 from compare import assert_same
 
@@ -35,6 +38,11 @@ CASES = [
     (VW.signup_cohort_retention_query, VW.SIGNUP_COHORT_RETENTION_SQL),
     (VW.device_mix_query, VW.DEVICE_MIX_SQL),
     (VW.user_360_query, VW.USER_360_SQL),
+    (IN.catalogue_conflicts_query, IN.CATALOGUE_CONFLICTS_SQL),
+    (RV.payment_retry_outcomes_query, RV.PAYMENT_RETRY_OUTCOMES_SQL),
+    (SB.subscription_survival_query, SB.SUBSCRIPTION_SURVIVAL_SQL),
+    (P.column_profile_query, P.COLUMN_PROFILE_SQL),
+    (R.reload_bronze_query, R.RELOAD_BRONZE_SQL),
 ]
 
 
@@ -82,8 +90,6 @@ def test_trending_and_unwatched_on_built_tables(spark, tmp_path):
     assert assert_same(VW.unwatched_titles_query(spark, folder), VW.UNWATCHED_TITLES_SQL, folder) == 2
 
 
-from reelstack.operators import integrity as IN
-
 INTEGRITY = [
     (IN.duplicate_key_report_query, IN.DUPLICATE_KEY_REPORT_SQL),
     (IN.orphan_reference_report_query, IN.ORPHAN_REFERENCE_REPORT_SQL),
