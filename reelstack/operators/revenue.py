@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import month_start, norm_text, norm_upper
-from reelstack.plans.merge import PAYMENTS_UPSERT_SQL, one_row_per_payment
+from reelstack.plans.merge import (PAYMENTS_UPSERT_SQL, SUBSCRIPTIONS_UPSERT_SQL, one_row_per_payment,
+                                   one_row_per_subscription)
 from reelstack.schemas import MONEY_TOTAL
 from reelstack.sources.tables import read_bronze_table, read_table
 
@@ -365,3 +366,51 @@ SELECT f.payment_id, f.subscription_id, f.payment_date, f.payment_method, COUNT(
 FROM f LEFT JOIN r ON r.subscription_id = f.subscription_id AND r.attempt_date BETWEEN f.payment_date AND f.payment_date + 30
 GROUP BY 1, 2, 3, 4
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Payouts to rights holders
+
+
+def title_payouts(payments: DataFrame, subscriptions: DataFrame, viewing_logs: DataFrame) -> DataFrame:
+    """Each subscriber's paid money of a month, shared among the titles they watched by minutes.
+
+    Money of an unknown subscriber, or of one who watched nothing that month, is kept under a NULL
+    title, so that the payouts of a month add up to its money. A viewing event that was delivered
+    again counts once. Views are summed per user, month and title before they meet the money, so a
+    shared account is at most one row per title and month.
+    """
+    owners = one_row_per_subscription(subscriptions).select("subscription_id", "user_id")
+    paid = one_row_per_payment(payments).where(
+        (norm_text("payment_status") == "paid") & F.col("amount").isNotNull() & F.col("payment_date").isNotNull())
+    money = paid.drop("user_id").join(owners, "subscription_id", "left").groupBy(
+        "user_id", month_start("payment_date").alias("month")).agg(F.sum("amount").cast("double").alias("money"))
+
+    views = viewing_logs.where("user_id IS NOT NULL AND content_id IS NOT NULL AND date IS NOT NULL AND watch_time_m > 0")
+    watched = views.drop("received_at").distinct().groupBy("user_id", month_start("date").alias("month"), "content_id").agg(
+        F.sum("watch_time_m").alias("minutes"))
+    share = F.col("minutes") / F.sum("minutes").over(Window.partitionBy("user_id", "month"))
+    shares = watched.select("user_id", "month", "content_id", share.alias("share"))
+    return money.join(shares, ["user_id", "month"], "left").groupBy("month", "content_id").agg(
+        F.sum(F.col("money") * F.coalesce("share", F.lit(1.0))).alias("payout"), F.count("user_id").alias("payers"))
+
+
+def title_payouts_query(spark: SparkSession, folder: str) -> DataFrame:
+    return title_payouts(*[read_bronze_table(spark, folder, t) for t in ("payments", "subscriptions", "viewing_logs")])
+
+
+TITLE_PAYOUTS_SQL = f"""
+WITH m AS (SELECT s.user_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month, CAST(SUM(p.amount) AS DOUBLE) AS money
+           FROM ({PAYMENTS_UPSERT_SQL}) p LEFT JOIN ({SUBSCRIPTIONS_UPSERT_SQL}) s USING (subscription_id)
+           WHERE lower(trim(p.payment_status)) = 'paid' AND p.amount IS NOT NULL AND p.payment_date IS NOT NULL GROUP BY 1, 2),
+     v AS (SELECT DISTINCT * EXCLUDE (received_at) FROM viewing_logs
+           WHERE user_id IS NOT NULL AND content_id IS NOT NULL AND date IS NOT NULL AND watch_time_m > 0),
+     t AS (SELECT user_id, CAST(date_trunc('month', date) AS DATE) AS month, content_id, SUM(watch_time_m) AS minutes
+           FROM v GROUP BY 1, 2, 3),
+     a AS (SELECT user_id, month, SUM(minutes) AS total FROM t GROUP BY 1, 2)
+SELECT m.month, t.content_id, SUM(CASE WHEN a.total IS NULL THEN m.money ELSE m.money * t.minutes / a.total END) AS payout,
+       COUNT(DISTINCT m.user_id) AS payers
+FROM m LEFT JOIN a ON a.user_id = m.user_id AND a.month = m.month
+LEFT JOIN t ON t.user_id = m.user_id AND t.month = m.month
+GROUP BY 1, 2
+"""

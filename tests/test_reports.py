@@ -40,6 +40,7 @@ CASES = [
     (VW.user_360_query, VW.USER_360_SQL),
     (IN.catalogue_conflicts_query, IN.CATALOGUE_CONFLICTS_SQL),
     (RV.payment_retry_outcomes_query, RV.PAYMENT_RETRY_OUTCOMES_SQL),
+    (RV.title_payouts_query, RV.TITLE_PAYOUTS_SQL),
     (SB.subscription_survival_query, SB.SUBSCRIPTION_SURVIVAL_SQL),
     (P.column_profile_query, P.COLUMN_PROFILE_SQL),
     (R.reload_bronze_query, R.RELOAD_BRONZE_SQL),
@@ -128,6 +129,24 @@ def test_quarantine_repeats_and_split(spark, tmp_path):
     assert spark.read.parquet(bad).count() == 4
 
 
+def test_payouts_worked_out_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from reelstack.schemas import BRONZE_PAYMENTS, BRONZE_SUBSCRIPTIONS, BRONZE_VIEWING_LOGS
+
+    day, seen = dt.date(2024, 3, 5), dt.datetime(2024, 3, 6)
+    subs = [(1, "A", "basic", day, None, "active"), (2, "B", "basic", day, None, "active"), (3, None, None, None, None, None)]
+    pay = [(10 + i, s, Decimal(m), day, st, "card", "X") for i, (s, m, st) in enumerate(
+        [(1, "9.00", "paid"), (1, "3.00", " PAID"), (2, "5.00", "paid"), (3, "2.00", "paid"), (99, "1.00", "paid"), (1, "7.00", "failed")])]
+    view = lambda log, user, title, minutes, at=seen: (log, user, title, "Drama", minutes, day, "y", at)
+    views = [view(1, "A", "C1", 30.0), view(1, "A", "C1", 30.0, seen + dt.timedelta(days=1)), view(2, "A", "C2", 10.0),
+             view(3, "B", "C1", 0.0), view(4, "B", None, 5.0), view(5, "Z", "C3", 5.0)]
+    got = RV.title_payouts(spark.createDataFrame(pay, BRONZE_PAYMENTS), spark.createDataFrame(subs, BRONZE_SUBSCRIPTIONS),
+                           spark.createDataFrame(views, BRONZE_VIEWING_LOGS)).collect()
+    month = dt.date(2024, 3, 1)
+    assert {tuple(r) for r in got} == {(month, "C1", 9.0, 1), (month, "C2", 3.0, 1), (month, None, 8.0, 1)}
+
+
 def test_plan_changes_with_one_dominant_user(spark, tmp_path):
     """One account holds most subscriptions; small partitions split it across many tasks."""
     import datetime as dt
