@@ -11,7 +11,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("users", "titles", "subscriptions", "payments", "viewing_logs", "landing_lines", "payment_retries")
+TABLES = ("users", "titles", "subscriptions", "payments", "viewing_logs", "landing_lines", "payment_retries",
+          "user_exports")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
