@@ -156,6 +156,16 @@ class Index:
             lists = ahead
         return out
 
+    def overlaps(self, item: int, words: np.ndarray) -> list[float]:
+        """Shares of the question's and of the answer's word runs that stand in ``words``."""
+        shares = []
+        for side in (self.questions[item], self.answers[item]):
+            size = 3 if len(side) >= 6 else min(1, len(side))  # few words: one by one
+            wanted = runs(side, size)
+            here = runs(words, size) if len(words) >= size else words[:0]
+            shares.append(float(np.isin(wanted, here).mean()) if size else 1.0)
+        return shares
+
     def find(self, column: pa.Array, hasher: WordHasher):
         """(row, item id, score, question overlap, answer overlap) of all verified items."""
         hashes, _, _, first = hasher(*text_bytes(column))
@@ -174,26 +184,23 @@ class Index:
         starts = np.flatnonzero(np.concatenate([[True], pairs[0][1:] != pairs[0][:-1]]))
         bound = np.add.reduceat(self.largest[pairs[1]], starts)
         ends = np.append(starts[1:], len(pairs[0]))
-        seen: dict[int, dict[int, tuple[float, int]]] = {}  # best score and passage per text and item
+        seen: dict[int, dict[int, dict[int, float]]] = {}  # score of each passage per text and item
         for i in np.flatnonzero(bound >= THRESHOLD - 1e-4).tolist():
             text, step = divmod(int(pairs[0][starts[i]]), 1 << 32)
             for part, score in self.search(pairs[1][starts[i] : ends[i]].tolist(), THRESHOLD):
-                best = seen.setdefault(text, {})
-                best[self.item[part]] = max((score, step), best.get(self.item[part], (0.0, 0)))
+                passages = seen.setdefault(text, {}).setdefault(self.item[part], {})
+                passages[step] = max(score, passages.get(step, 0.0))
         for text, items in seen.items():
-            for item, (score, step) in sorted(items.items()):
-                # The overlap counts around the best passage only, as far as the item can reach.
-                reach = len(self.questions[item]) + len(self.answers[item])
-                a, b = int(first[text]), int(first[text + 1])
-                words = hashes[max(a, a + step * WINDOW - reach) : min(b, a + (step + 2) * WINDOW + reach)]
-                shares = []
-                for side in (self.questions[item], self.answers[item]):
-                    size = 3 if len(side) >= 6 else min(1, len(side))  # few words: one by one
-                    wanted = runs(side, size)
-                    here = runs(words, size) if len(words) >= size else words[:0]
-                    shares.append(float(np.isin(wanted, here).mean()) if size else 1.0)
-                if min(shares) >= OVERLAP:
-                    yield text, self.ids[item], score, shares[0], shares[1]
+            a, b = int(first[text]), int(first[text + 1])
+            for item, passages in sorted(items.items()):
+                # Best passage first: a later one counts if the item is not whole there.
+                for score, step in sorted(((s, p) for p, s in passages.items()), reverse=True):
+                    # The overlap counts around the passage only, as far as the item can reach.
+                    reach = len(self.questions[item]) + len(self.answers[item])
+                    shares = self.overlaps(item, hashes[max(a, a + step * WINDOW - reach) : min(b, a + (step + 2) * WINDOW + reach)])
+                    if min(shares) >= OVERLAP:
+                        yield text, self.ids[item], score, shares[0], shares[1]
+                        break
 
 
 def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
