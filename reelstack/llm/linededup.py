@@ -109,19 +109,21 @@ def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     """``id`` and ``runs``: the ranges of line numbers that repeat an earlier run, for each text
     with any. Earlier means a smaller id, or the same text further up."""
     marks = cut_lineage(fingerprints(docs, id, text))  # read twice: for the sources and for their repeats
-    place = F.struct("id", "first", "before", "after")
+    place = F.struct("id", "first", "last", "before", "after")
     source = marks.groupBy("gram").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
     source = source.select(
         "gram",
         F.col("source.id").alias("source_id"),
         F.col("source.first").alias("source_first"),
+        F.col("source.last").alias("source_last"),
         F.col("source.before").alias("source_before"),
         F.col("source.after").alias("source_after"),
     )
     later = marks.join(source, "gram").where("id != source_id OR first != source_first")
     up, down = _shared("before", "source_before"), _shared("after", "source_after")
-    # Within one text a run ends where its own source begins to overlap it.
-    up = F.when(F.col("id") == F.col("source_id"), F.lit(0)).otherwise(up)
+    # Within one text a run goes back only as far as the end of its own source.
+    behind = F.size(F.filter("before_at", lambda line: line > F.col("source_last")))
+    up = F.when(F.col("id") == F.col("source_id"), F.least(up, behind)).otherwise(up)
     run = F.struct(
         F.when(up > 0, F.get("before_at", up - 1)).otherwise(F.col("first")).alias("first"),
         F.when(down > 0, F.get("after_at", down - 1)).otherwise(F.col("last")).alias("last"),
