@@ -6,7 +6,8 @@ the best path through its words (Viterbi), where changing language costs a fixed
 single odd word does not break a span.
 
 Most texts are in one language throughout. A text needs no path search when no stretch of it
-favours another language by more than one switch costs; that is checked for all texts at once.
+favours another language by more than half the cost of a switch: a path through several other
+languages pays at least half a switch for each. That is checked for all texts at once.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def label(model: LanguageModel, column: pa.Array, hasher: WordHasher):
         fresh[first[:-1][first[1:] > first[:-1]]] = True
         before[fresh] -= np.where(np.flatnonzero(fresh) > 0, apart * np.diff(np.concatenate([[0], doc[fresh]])), 0)
         gain = lead - np.minimum.accumulate(before)
-        steady[doc[gain > SWITCH]] = False
+        steady[doc[gain > SWITCH / 2]] = False
     out = []
     for i in range(n):
         a, b = int(first[i]), int(first[i + 1])
