@@ -26,7 +26,7 @@ from reelstack.functions.expressions import round_int, row_json, ts_literal
 from reelstack.operators import silver as S
 from reelstack.schemas import REJECTED_ROWS
 from reelstack.session import new_run_dir
-from reelstack.sources.tables import Bronze
+from reelstack.sources.tables import Bronze, rejects_folder
 
 # Reports read from a folder stamp a fixed run time, so two runs over the same tables give
 # equal rows; jobs that append to the audit table pass the real start of their run.
@@ -150,7 +150,7 @@ def empty_audit(spark: SparkSession) -> DataFrame:
 
 def log_rejects(rows: DataFrame, audit_dir: str) -> DataFrame:
     """Append audit rows to the reject audit as a run of their own; return them as read back."""
-    path = f"{audit_dir}/rejected_rows/run={uuid.uuid4().hex}"
+    path = f"{rejects_folder(rows.sparkSession, audit_dir)}/run={uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 

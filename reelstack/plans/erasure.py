@@ -1,9 +1,9 @@
 """Erase accounts on request, while totals of money and viewing stay.
 
 Rows that describe an account go; rows of money and viewing stay and lose the account's id. All
-tables are written into a new version folder that is published last. A stopped run therefore
-changes nothing and can be repeated. The versions before it still hold the ids: delete them, and
-the earlier audit table, once readers have moved on.
+tables and the reject audit are written into a new version folder that is published last, so every
+later job reads the erased tables and adds to the erased audit. A stopped run can be repeated. The
+folders before it still hold the ids: delete them once readers have moved on.
 """
 
 from __future__ import annotations
@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import status_norm
 from reelstack.operators import quality as Q
-from reelstack.plans.refresh import publish
 from reelstack.session import cut_lineage, new_run_dir, run_concurrently
-from reelstack.sources.tables import Bronze, read_bronze_table, read_table, write_table
+from reelstack.sources.tables import (
+    Bronze,
+    current_folder,
+    publish,
+    read_bronze_table,
+    read_if_exists,
+    read_table,
+    rejects_folder,
+    table_path,
+)
 
 ACCOUNT_TABLES = ["users", "user_exports"]  # rows are removed
 ACTIVITY_TABLES = ["subscriptions", "payments", "viewing_logs"]  # rows stay without the id
@@ -37,8 +45,17 @@ def _marked(rows: DataFrame, user_ids: DataFrame) -> DataFrame:
     return rows.join(user_ids.withColumn("_erase", F.lit(True)), "user_id", "left").select(*rows.columns, "_erase")
 
 
-def erase_users(tables: dict[str, DataFrame], audit: DataFrame, user_ids: DataFrame, root: str) -> DataFrame:
-    """Publish ``tables`` and ``audit`` under ``root`` without ``user_ids``.
+def _write(rows: DataFrame, version: str, name: str) -> None:
+    """Write a table with the partitions it had: a bronze table's loads or the audit's runs."""
+    kept, path = [c for c in ("load", "run") if c in rows.columns], table_path(version, name)
+    for column in kept:  # a partition without rows, so that an empty table can be read too
+        rows.limit(0).drop(column).write.parquet(f"{path}/{column}=empty")
+    rows.write.mode("append").partitionBy(*kept).parquet(path)
+
+
+def erase_users(tables: dict[str, DataFrame], audit: DataFrame, user_ids: DataFrame, root: str,
+                others: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish ``tables`` and ``audit`` under ``root`` without ``user_ids``, and ``others`` unchanged.
 
     Returns one row per table: its rows before, removed, cleared of an id, and after.
     """
@@ -50,7 +67,7 @@ def erase_users(tables: dict[str, DataFrame], audit: DataFrame, user_ids: DataFr
         cleared = F.when(F.col("_erase").isNull(), F.col("user_id")).alias("user_id")
         kept = marked.where("_erase IS NULL") if removes else marked
         kept = kept.select(*[cleared if c == "user_id" else c for c in rows.columns])
-        writes.append(lambda kept=kept, name=name: write_table(kept, version, name))
+        writes.append(lambda kept=kept, name=name: _write(kept, version, name))
         hit, none = F.count("_erase"), F.lit(0).cast("bigint")
         counts = marked.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
@@ -59,7 +76,8 @@ def erase_users(tables: dict[str, DataFrame], audit: DataFrame, user_ids: DataFr
     held = _marked(audit.withColumn("user_id", F.get_json_object("row_data", "$.user_id")), ids)
     bare = F.regexp_replace("row_data", JSON_USER_ID, '"user_id":null')
     clean = held.withColumn("row_data", F.when(F.col("_erase"), bare).otherwise(F.col("row_data")))
-    writes.append(lambda: write_table(clean.select(*audit.columns), version, AUDIT))
+    writes.append(lambda: _write(clean.select(*audit.columns), version, AUDIT))
+    writes += [lambda rows=rows, name=name: _write(rows, version, name) for name, rows in (others or {}).items()]
     run_concurrently(writes)
     publish(spark, root, version)
 
@@ -70,14 +88,29 @@ def erase_users(tables: dict[str, DataFrame], audit: DataFrame, user_ids: DataFr
     return report.join(after, "table_name")
 
 
+def erase_accounts(spark: SparkSession, bronze_dir: str, audit_dir: str, user_ids: DataFrame) -> DataFrame:
+    """Erase ``user_ids`` from the bronze layer and from the reject audit; return what happened per table.
+
+    Silver and gold are rebuilt from bronze by the next refresh.
+    """
+    folder = current_folder(spark, bronze_dir)
+    named = {t: read_if_exists(spark, table_path(folder, t)) for t in [*ACCOUNT_TABLES, *ACTIVITY_TABLES]}
+    tables = {name: rows for name, rows in named.items() if rows is not None}
+    audit = spark.read.parquet(rejects_folder(spark, audit_dir))
+    others = {"titles": spark.read.parquet(table_path(folder, "titles"))}
+    report = cut_lineage(erase_users(tables, audit, user_ids, bronze_dir, others))
+    publish(spark, f"{audit_dir}/rejected_rows", table_path(current_folder(spark, bronze_dir), AUDIT))
+    return report
+
+
 def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Erase every account whose subscriptions are all cancelled, from the tables and from the audit
-    of rejected rows."""
-    tables = {t: read_bronze_table(spark, folder, t) for t in ["users", *ACTIVITY_TABLES]}
-    tables["user_exports"] = read_table(spark, folder, "user_exports")
-    root = new_run_dir(spark, "erased")
-    audit = Q.log_rejects(Q.all_rule_rows(Bronze.read(spark, folder), Q.FIXED_RUN_TS), f"{root}/audit")
-    return erase_users(tables, audit, closed_accounts(tables["subscriptions"]), root)
+    """Erase every account whose subscriptions are all cancelled, from a copy of the bronze tables and
+    from the audit of their rejected rows."""
+    run = new_run_dir(spark, "erasure_of_closed_accounts")
+    bronze_dir, audit_dir = f"{run}/bronze", f"{run}/audit"
+    publish(spark, bronze_dir, folder)
+    Q.log_rejects(Q.all_rule_rows(Bronze.read(spark, bronze_dir), Q.FIXED_RUN_TS), audit_dir)
+    return erase_accounts(spark, bronze_dir, audit_dir, closed_accounts(read_bronze_table(spark, folder, "subscriptions")))
 
 
 ERASE_CLOSED_ACCOUNTS_SQL = """

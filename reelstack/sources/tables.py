@@ -2,11 +2,16 @@
 
 A layer is a folder holding one Parquet dataset per table (``<folder>/<name>.parquet``).
 Reads are lazy, so Catalyst pushes filters and column pruning into each scan.
+
+A job that replaces a whole layer writes the tables into a new version folder and then publishes it:
+it adds a row to the layer's ``_published`` table. Every reader and every later load goes through
+``current_folder``, so all jobs find the same tables, and nobody sees a mix of old and new ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +38,28 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def publish(spark: SparkSession, root: str, version_dir: str) -> None:
+    """Point a layer at a fully written version folder."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(version_dir, now)], "version string, published_at timestamp_ntz") \
+        .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_published")
+
+
+def current_folder(spark: SparkSession, root: str) -> str:
+    """The folder that holds a layer's tables now: the version published last, or the layer's own
+    folder while no job has replaced it."""
+    published = read_if_exists(spark, f"{root.rstrip('/')}/_published")
+    return root if published is None else published.agg(F.max_by("version", "published_at")).first()[0]
+
+
+def rejects_folder(spark: SparkSession, audit_dir: str) -> str:
+    """The folder of the reject audit's runs."""
+    return current_folder(spark, f"{audit_dir.rstrip('/')}/rejected_rows")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a layer folder."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(current_folder(spark, folder), name))
 
 
 def conform(df: DataFrame, schema, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,6 +94,7 @@ class Bronze:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Bronze":
+        folder = current_folder(spark, folder)
         return cls(
             users=read_bronze_table(spark, folder, "users"),
             content=read_bronze_table(spark, folder, "titles"),
@@ -105,7 +130,7 @@ def ensure_audit_tables(spark: SparkSession, audit_dir: str) -> None:
     """Create the reject audit and load log as empty tables if they do not exist yet."""
     load_log = T.StructType(LOAD_LOG.fields + [T.StructField("load_timestamp", T.TimestampNTZType())])
     # The reject audit is partitioned by run; an empty first partition fixes its schema.
-    rejects = f"{audit_dir.rstrip('/')}/rejected_rows"
+    rejects = rejects_folder(spark, audit_dir)
     if read_if_exists(spark, rejects) is None:
         spark.createDataFrame([], REJECTED_ROWS).write.mode("append").parquet(f"{rejects}/run=created")
     ensure_table(spark, audit_dir, "bronze_load_log", load_log)

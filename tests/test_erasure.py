@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from reelstack.plans import erasure as E
-from reelstack.plans.refresh import read_layer_table
+from reelstack.plans.refresh import read_layer_table, refresh_all, reload_bronze
+from reelstack.sources.tables import Bronze, read_table, rejects_folder
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -31,3 +32,22 @@ def test_no_table_holds_an_erased_id(spark, tmp_path):
         assert tables["payments"].agg(F.sum("amount")).first()[0] == 23
         assert tables["payments"].where("user_id = 'A'").count() == 0
         assert {r.row_data for r in audit.collect()} == {'{"user_id":null,"note":"A"}', row % "B", '{"id":1}', None}
+
+
+def test_later_jobs_read_the_erased_tables_and_audit(spark, sf0001, tmp_path):
+    bronze, silver, gold, audit = (f"{tmp_path}/{layer}" for layer in ("bronze", "silver", "gold", "audit"))
+    lines = read_table(spark, sf0001, "landing_lines")
+    reload_bronze(lines, bronze, audit)
+    refresh_all(spark, "silver", None, bronze, silver, gold, audit)
+    ids = {r.user_id for r in Bronze.read(spark, bronze).users.where("user_id IS NOT NULL").select("user_id").distinct().limit(20).collect()}
+    E.erase_accounts(spark, bronze, audit, spark.createDataFrame([(i,) for i in ids], "user_id string")).collect()
+    steps = refresh_all(spark, "all", lines, bronze, silver, gold, audit).collect()
+    assert [tuple(s) for s in steps] == [("bronze", "success"), ("silver", "success"), ("gold", "success")]
+    held = Bronze.read(spark, bronze)
+    frames = [held.users, held.subscriptions, held.payments, held.viewing_logs]
+    frames += [read_table(spark, silver, t) for t in ("users", "subscriptions", "viewing_logs")]
+    assert held.users.count() > 0
+    assert all(f.where(F.col("user_id").isin(*ids)).count() == 0 for f in frames)
+    rejects = spark.read.parquet(rejects_folder(spark, audit))
+    assert rejects.select("run").distinct().count() == 2
+    assert not any(i in r.row_data for r in rejects.select("row_data").collect() for i in ids)
