@@ -6,8 +6,8 @@ stop at any point loses nothing: running the batch again overwrites its own fold
 reduce all deltas to one row per key. The winning row is a maximum (or minimum) under a total
 order, so the result does not depend on how the rows were split into batches.
 
-Reading costs one shuffle over all deltas. When many have gathered, write the current rows as
-the only delta of a new table with ``write_delta`` and go on with that one.
+Reading costs one shuffle over all deltas. For the viewing table ``compaction`` settles the deltas that
+have gathered; for the others, write the current rows as the only delta of a new table.
 """
 
 from __future__ import annotations
@@ -96,20 +96,25 @@ VIEWING_EVENTS = ("log_id bigint, received_at timestamp_ntz, user_id string, con
                   "watch_time_m double, n_deliveries bigint, date date")
 
 
-def _reduce_views(rows: DataFrame) -> DataFrame:
+def valid_views(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("log_id").isNotNull() & F.col("date").isNotNull())
+
+
+def reduce_views(rows: DataFrame, *keys: str) -> DataFrame:
+    """The winning delivery of each event, per value of ``keys`` if there are any."""
     first = F.min(F.struct("received_at", "user_id", "content_id", "watch_time_m", "date"))
-    return rows.groupBy("log_id").agg(first.alias("v"), F.sum("n_deliveries").alias("n_deliveries")).select(
-        "log_id", "v.user_id", "v.content_id", "v.watch_time_m", "v.date", "v.received_at", "n_deliveries")
+    return rows.groupBy("log_id", *keys).agg(first.alias("v"), F.sum("n_deliveries").alias("n_deliveries")).select(
+        "log_id", "v.user_id", "v.content_id", "v.watch_time_m", "v.date", "v.received_at", "n_deliveries", *keys)
 
 
 def merge_viewing_logs(table_dir: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of deliveries, adding files only to the viewing days that it names."""
-    rows = batch.where(F.col("log_id").isNotNull() & F.col("date").isNotNull())
-    write_delta(_reduce_views(rows.withColumn("n_deliveries", F.lit(1).cast("bigint"))), table_dir, batch_id, "date")
+    rows = valid_views(batch)
+    write_delta(reduce_views(rows.withColumn("n_deliveries", F.lit(1).cast("bigint"))), table_dir, batch_id, "date")
 
 
 def current_viewing_logs(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _reduce_views(spark.read.schema(VIEWING_EVENTS).parquet(table_dir))
+    return reduce_views(spark.read.schema(VIEWING_EVENTS).parquet(table_dir))
 
 
 # ---------------------------------------------------------------------------------------
