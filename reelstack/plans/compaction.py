@@ -36,8 +36,9 @@ def merge_batches(table_dir: str, deliveries: DataFrame, batch: str) -> None:
     days = rows.select(F.col(batch).alias("of"), "date").distinct().coalesce(1)
     days.write.mode("append").parquet(f"{table_dir}/_named_days")
     reduced = reduce_views(rows.withColumn("n_deliveries", F.lit(1).cast("bigint")), batch)
-    (reduced.withColumnRenamed(batch, "batch").hint("rebalance", "batch").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "date").parquet(table_dir))
+    # Days lie in order inside a batch's files, which keeps the files few and lets a read skip parts of them.
+    (reduced.withColumnRenamed(batch, "batch").hint("rebalance", "batch").sortWithinPartitions("batch", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_dir))
 
 
 def _state(spark: SparkSession, table_dir: str):
@@ -86,12 +87,14 @@ def compact(spark: SparkSession, table_dir: str, file_rows: int = FILE_ROWS) ->
     touched = [r.date for r in waiting.select("date").unionByName(met).distinct().collect()]
     rows = cut_lineage(reduce_views(settled.where(F.col("date").isin(touched)).unionByName(waiting)))
 
-    # A day's rows go to one task per file.
+    # A day's rows go to one task per file. The fixed number of tasks keeps small days from all being
+    # written by the same one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = rows.groupBy("date").agg(F.ceil(F.count(F.lit(1)) / file_rows).alias("files"))
     dealt = rows.join(F.broadcast(files), "date").withColumn("file", F.pmod(F.xxhash64("log_id"), F.col("files")))
     version = uuid.uuid4().hex
     written = f"{table_dir}/_days/version={version}"
-    dealt.repartition("date", "file").drop("files", "file").write.partitionBy("date").parquet(written)
+    dealt.repartition(tasks, "date", "file").drop("files", "file").write.partitionBy("date").parquet(written)
 
     days = {d.date: d.version for d in state.days} if state else {}
     days = {day: v for day, v in days.items() if day not in set(touched)} | {r.date: version for r in files.collect()}
