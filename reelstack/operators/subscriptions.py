@@ -299,3 +299,47 @@ SELECT plan, days, CAST(at_risk AS BIGINT) AS at_risk, cancelled,
        product(1 - cancelled / at_risk) OVER (PARTITION BY plan ORDER BY days) AS survival
 FROM r WHERE cancelled > 0
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Unbilled periods
+
+
+def unbilled_periods(subscriptions: DataFrame, payments: DataFrame, longest: int = 45) -> DataFrame:
+    """Stretches of more than ``longest`` days in which a running subscription was not charged.
+
+    A failed charge counts as one: it was tried. A subscription without an end runs to the latest payment.
+    """
+    charges = payments.where("payment_date IS NOT NULL")
+    latest = F.lit(charges.agg(F.max("payment_date")).first()[0]).cast("date")
+    runs = one_row_per_subscription(subscriptions).where("start_date IS NOT NULL")
+    runs = runs.withColumn("last", F.coalesce("end_date", latest)).where("last >= start_date")
+    runs = runs.select("subscription_id", "user_id", "plan", "start_date", "last")
+    charged = charges.select("subscription_id", F.col("payment_date").alias("day")).distinct().join(
+        runs.select("subscription_id", "start_date", "last"), "subscription_id").where("day BETWEEN start_date AND last")
+    # The days just before and after the run close its first and last stretch.
+    edges = runs.select("subscription_id", F.explode(F.array(F.date_sub("start_date", 1), F.date_add("last", 1))).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("subscription_id").orderBy("day"))
+    gaps = charged.select("subscription_id", "day").unionByName(edges).withColumn("next", following)
+    days = (F.datediff("next", "day") - 1).alias("days")
+    gaps = gaps.select("subscription_id", F.date_add("day", 1).alias("first_day"), F.date_sub("next", 1).alias("last_day"), days)
+    return gaps.where(F.col("days") > longest).join(runs, "subscription_id").select(
+        "subscription_id", "user_id", "plan", "first_day", "last_day", "days")
+
+
+def unbilled_periods_query(spark: SparkSession, folder: str) -> DataFrame:
+    return unbilled_periods(read_bronze_table(spark, folder, "subscriptions"), read_bronze_table(spark, folder, "payments"))
+
+
+UNBILLED_PERIODS_SQL = f"""
+WITH r AS (SELECT subscription_id, user_id, plan, start_date,
+                  COALESCE(end_date, (SELECT MAX(payment_date) FROM payments)) AS last
+           FROM ({SUBSCRIPTIONS_UPSERT_SQL}) WHERE start_date IS NOT NULL),
+     d AS (SELECT subscription_id, start_date - 1 AS day FROM r WHERE last >= start_date
+           UNION SELECT subscription_id, last + 1 FROM r WHERE last >= start_date
+           UNION SELECT subscription_id, payment_date FROM payments JOIN r USING (subscription_id)
+           WHERE payment_date BETWEEN start_date AND last),
+     g AS (SELECT subscription_id, day, lead(day) OVER (PARTITION BY subscription_id ORDER BY day) AS next FROM d)
+SELECT subscription_id, user_id, plan, day + 1 AS first_day, next - 1 AS last_day, (next - day - 1)::INT AS days
+FROM g JOIN r USING (subscription_id) WHERE next - day - 1 > 45
+"""

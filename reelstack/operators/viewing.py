@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import month_start, norm_text, norm_upper
-from reelstack.sources.tables import read_bronze_table
+from reelstack.sources.tables import read_bronze_table, read_table
 
 def day_number(d) -> Column:
     """Days since 1970-01-01."""
@@ -455,3 +455,58 @@ SELECT ids.user_id, ids.profiles, COALESCE(ss.subscriptions, 0) AS subscriptions
        CAST(COALESCE(vv.minutes, 0) AS DOUBLE) AS minutes, vv.last_view
 FROM ids LEFT JOIN ss ON ids.user_id = ss.user_id LEFT JOIN pp ON ids.user_id = pp.user_id LEFT JOIN vv ON ids.user_id = vv.user_id
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Viewing by the country of the day
+
+
+def country_viewing_as_of(viewing_logs: DataFrame, user_exports: DataFrame) -> DataFrame:
+    """Monthly views, viewers and minutes per country, by where the account was on the day of viewing.
+
+    Both sides are reduced to one row per account and day before they meet, so an account has at
+    most as many rows in a window as there are days.
+    """
+    views = viewing_logs.where("user_id IS NOT NULL AND date IS NOT NULL")
+    views = views.select([c for c in viewing_logs.columns if c != "received_at"]).distinct()
+    minutes = F.when(F.col("watch_time_m").between(0, 1440), F.col("watch_time_m")).otherwise(0.0)
+    days = views.groupBy("user_id", F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("views"), F.sum(minutes).alias("minutes"))
+    named = user_exports.where("user_id IS NOT NULL")
+    country = norm_upper("country")
+    moves = named.groupBy("user_id", F.col("export_date").alias("day")).agg(
+        F.max_by(F.struct(country.alias("country")), "change_no").alias("last"),
+        F.min(F.struct("change_no", country.alias("country"))).alias("first"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("views", "bigint"), ("minutes", "double"))]
+    rows = moves.select("user_id", "day", "last", "first", *nothing).unionByName(days, allowMissingColumns=True)
+    account = Window.partitionBy("user_id")
+    # On a day with both, the export comes first.
+    until = account.orderBy("day", F.col("views").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumns({
+        "then": F.last("last", ignorenulls=True).over(until),
+        "earliest": F.min(F.when(F.col("first").isNotNull(), F.struct("day", "first"))).over(account),
+    }).where("views IS NOT NULL")
+    at = F.when(F.col("then").isNotNull(), F.col("then.country")).otherwise(F.col("earliest.first.country"))
+    monthly = placed.groupBy(month_start("day").alias("month"), at.alias("country"), "user_id").agg(
+        F.sum("views").alias("views"), F.sum("minutes").alias("minutes"))
+    return monthly.groupBy("month", "country").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("viewers"), F.sum("minutes").alias("minutes"))
+
+
+def country_viewing_as_of_query(spark: SparkSession, folder: str) -> DataFrame:
+    return country_viewing_as_of(read_bronze_table(spark, folder, "viewing_logs"), read_table(spark, folder, "user_exports"))
+
+
+COUNTRY_VIEWING_AS_OF_SQL = r"""
+WITH v AS (SELECT DISTINCT log_id, user_id, content_id, genre, watch_time_m, date, completion_flag FROM viewing_logs
+           WHERE user_id IS NOT NULL AND date IS NOT NULL),
+     d AS (SELECT DISTINCT user_id, date FROM v),
+     e AS (SELECT user_id, export_date, change_no,
+                  upper(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS country FROM user_exports WHERE user_id IS NOT NULL),
+     p AS (SELECT d.user_id, d.date, arg_max({'c': e.country}, (export_date, change_no)) FILTER (WHERE export_date <= date) AS held,
+                  arg_min({'c': e.country}, (export_date, change_no)) AS earliest
+           FROM d LEFT JOIN e ON e.user_id = d.user_id GROUP BY d.user_id, d.date)
+SELECT date_trunc('month', date)::DATE AS month, CASE WHEN held IS NULL THEN earliest.c ELSE held.c END AS country,
+       COUNT(*) AS views, COUNT(DISTINCT user_id) AS viewers,
+       SUM(CASE WHEN watch_time_m BETWEEN 0 AND 1440 THEN watch_time_m ELSE 0 END) AS minutes
+FROM v JOIN p USING (user_id, date) GROUP BY 1, 2
+"""
