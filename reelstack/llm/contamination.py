@@ -18,8 +18,10 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelstack.llm.wordhash import WordHasher, distinct, map_batches, mix, slices, text_bytes
 
@@ -60,6 +62,11 @@ def word_pairs(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return pairs
 
 
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts in lower case, accented letters included."""
+    return text_bytes(pc.utf8_lower(texts))
+
+
 class Index:
     """Inverted index of test items, cut into parts of at most ``WINDOW`` word pairs."""
 
@@ -67,7 +74,7 @@ class Index:
         hasher = WordHasher()
         self.ids, self.questions, self.answers, parts, self.item = [], [], [], [], []
         for key, question, answer in items:
-            hashes, _, _, first = hasher(*text_bytes(pa.array([question or "", answer or ""])))
+            hashes, _, _, first = hasher(*_folded(pa.array([question or "", answer or ""])))
             if len(hashes) < 2:
                 continue
             self.questions.append(hashes[: first[1]])
@@ -168,7 +175,7 @@ class Index:
 
     def find(self, column: pa.Array, hasher: WordHasher):
         """(row, item id, score, question overlap, answer overlap) of all verified items."""
-        hashes, _, _, first = hasher(*text_bytes(column))
+        hashes, _, _, first = hasher(*_folded(column))
         if not len(hashes):
             return
         term = self.lookup(word_pairs(hashes, first))
@@ -231,7 +238,7 @@ def find_items(
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kinds = [rows.schema["id"].dataType.simpleString(), items.schema[item_id].dataType.simpleString()]
     schema = f"id {kinds[0]}, item_id {kinds[1]}, score double, question_overlap double, answer_overlap double"
-    found = None
+    found, item_type = None, to_arrow_type(items.schema[item_id].dataType)
     for index in indexes(items, item_id, question, answer):
 
         def run(batches, index=index):
@@ -240,7 +247,8 @@ def find_items(
                 hits = list(index.find(batch.column("text"), hasher))
                 if hits:
                     at, *rest = zip(*hits)
-                    columns = [batch.column("id").take(pa.array(at)), *map(pa.array, rest)]
+                    keys = pa.array(rest[0], item_type)
+                    columns = [batch.column("id").take(pa.array(at)), keys, *map(pa.array, rest[1:])]
                     names = ["id", "item_id", "score", "question_overlap", "answer_overlap"]
                     yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstack.llm.components import components
 from reelstack.llm.wordhash import WordHasher, map_batches, shingle_sets, slices, text_bytes
-from reelstack.operators.graph import connected_components
 from reelstack.session import cut_lineage
 
 COUNTERS = 18  # log2 of the number of shingle counters
@@ -166,7 +166,7 @@ def near_duplicates(
     links = cut_lineage(verify(prune(first, groups, num, den), docs, words, num, den))
 
     # Buckets whose members still lie in different components.
-    labels = connected_components(links)
+    labels = components(links).withColumnRenamed("component_id", "label")
     named = shared.join(labels.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("gram", "id", "n", "at", F.coalesce("label", "id").alias("label"))
     mixed = named.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
@@ -177,7 +177,7 @@ def near_duplicates(
     rest = rest.join(first, ["a", "b"], "left_anti")
     more = cut_lineage(verify(prune(rest, groups, num, den), docs, words, num, den))
     if more.limit(1).count():
-        labels = connected_components(links.unionByName(more))
+        labels = components(links.unionByName(more)).withColumnRenamed("component_id", "label")
 
     found = groups.select("digest", F.col("id").alias("node")).join(labels, "node", "left")
     found = found.select("digest", F.coalesce("label", "node").alias("component_id"))

@@ -137,17 +137,20 @@ def remove_repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text"
     No row is dropped: a text that is wholly repeated becomes empty. NULL texts stay NULL, and rows
     with a NULL id stay as they are. Ids are taken to be unique.
     """
-    runs = repeated_runs(docs, id, text).select(F.col("id").alias("_id"), "runs")
-    joined = docs.drop("removed_lines").join(runs, F.col(id) == F.col("_id"), "left").drop("_id")
+    docs = docs.drop("removed_lines")
+    spare = "_" + max(docs.columns, key=len)  # starts names that no column has
+    key, runs, left = (spare + name for name in ("id", "runs", "kept"))
+    found = repeated_runs(docs, id, text).select(F.col("id").alias(key), F.col("runs").alias(runs))
+    joined = docs.join(found, F.col(id) == F.col(key), "left").drop(key)
     lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    joined = joined.withColumn("_kept", F.when(F.col("runs").isNotNull(), kept))
+    kept = F.filter(lines, lambda _, i: ~F.exists(runs, lambda r: i.between(r["first"], r["last"])))
+    joined = joined.withColumn(left, F.when(F.col(runs).isNotNull(), kept))
     return joined.withColumns(
         {
-            text: F.when(F.col("runs").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")),
-            "removed_lines": F.when(F.col("runs").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size("_kept")),
+            text: F.when(F.col(runs).isNull(), F.col(text)).otherwise(F.array_join(left, "\n")),
+            "removed_lines": F.when(F.col(runs).isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(left)),
         }
-    ).drop("runs", "_kept")
+    ).drop(runs, left)
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

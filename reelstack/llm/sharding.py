@@ -17,8 +17,10 @@ SLOTS = 65537  # prime, and at least a hundred times the number of shards
 
 
 def slot_owners(shards: list[str], slots: int = SLOTS) -> list[int]:
-    """The shard (as its index) that owns each slot. ``slots`` is prime, so every step size
+    """The shard (as its index) that owns each slot. ``slots`` must be prime, so that every step size
     walks through all slots."""
+    if slots < 2 or any(slots % n == 0 for n in range(2, int(slots**0.5) + 1)):
+        raise ValueError(f"the number of slots must be prime, not {slots}")
     if not shards or len(shards) > slots:
         raise ValueError("between one shard and one per slot is needed")
     at, step = [], []

@@ -249,7 +249,15 @@ def look_up(urls: DataFrame, directory: DataFrame, folder: str, url: str = "url"
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write every page to an archive, index the captures, and read all records back."""
+    """Write every page to an archive, index the captures, and read all records back.
+
+    Every fiftieth page is also looked up by its URL; ``found_by_url`` says whether it was found.
+    """
     folder = new_run_dir(spark, "warc")
-    directory = write_index(write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder), folder)
-    return read_archives(directory, folder).drop("payload", "url")
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    directory = write_index(write_archives(pages, folder), folder)
+    wanted = pages.where("page_id % 50 = 0")
+    captures = look_up(wanted.select("url").distinct(), directory, folder).select("page_id").distinct()
+    found = wanted.select("page_id").join(captures.withColumn("found", F.lit(True)), "page_id", "left")
+    found = found.select("page_id", F.coalesce("found", F.lit(False)).alias("found_by_url"))
+    return read_archives(directory, folder).drop("payload", "url").join(found, "page_id", "left")

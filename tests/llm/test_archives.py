@@ -33,3 +33,10 @@ def test_empty_table(spark, tmp_path):
     folder = f"file://{tmp_path}/warc"
     directory = warc.write_index(warc.write_archives(pages, folder), folder)
     assert warc.read_archives(directory, folder).count() == 0
+
+
+def test_every_fiftieth_page_is_found_by_its_url(spark, tmp_path):
+    rows = [(i, None if i == 100 else f"http://h{i % 3}.example/{i % 40}", f"page {i % 90}") for i in range(301)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r.found_by_url for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {i: True if i % 50 == 0 else None for i in range(301)}
