@@ -4,15 +4,17 @@ Two sets whose similarity reaches the threshold share a shingle in their prefixe
 their shingles in one order that holds for all documents. The order puts rare shingles first, by
 counts over the whole corpus, so boilerplate stays out of the prefixes.
 
-Documents with the same shingle set form one group with one representative. Representatives that
-share a prefix shingle are candidates if their sizes and the shingle's positions still allow the
-threshold; candidates are verified on their whole sets.
+Documents with the same prefix and the same number of shingles form one group, and the join pairs
+groups. Two groups are candidates if they share a prefix shingle and their sizes and the shingle's
+positions still allow the threshold. Candidates are expanded into their members, one for each
+different shingle set, and these are verified on their whole sets.
 
-Only links that can change the result are verified. In each bucket of a prefix shingle all members
+Only links that can change the result are verified. In each bucket of a prefix shingle all groups
 are first paired with the bucket's leader, the one with the fewest rare shingles before it, which
-is the common original among edited copies. Pairs that this leaves in different components are then
-verified too. So no link between components is lost, and a group of thousands of copies does not
-become millions of pairs.
+is the common original among edited copies, and the members of a group with its smallest one.
+Groups that this leaves in different components are then expanded and verified member by member.
+So no link between components is lost, and a group of thousands of copies does not become millions
+of pairs.
 """
 
 from __future__ import annotations
@@ -53,15 +55,16 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def shingle_prefixes(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """Per document: number of shingles, digest of the set, and its prefix, rare shingles first."""
-    counts = shingle_counts(docs, words)
-    rank = np.minimum(counts, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
+    """Per document: number of shingles, digest of the set, its prefix, rare shingles first, and
+    ``form``, a digest of prefix and size."""
+    ranks = np.unique(shingle_counts(docs, words), return_inverse=True)[1]  # below 2**COUNTERS for any corpus
+    rank = ranks.astype(np.uint64) << np.uint64(40)
 
     def run(batches):
         hasher = WordHasher()
         for batch in slices(batches, "text"):
             hashes, _, _, first = hasher(*text_bytes(batch.column("text")))
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, forms = [], [], [], []
             for grams in shingle_sets(hashes, first, words):
                 n = len(grams)
                 sizes.append(n)
@@ -70,12 +73,13 @@ def shingle_prefixes(docs: DataFrame, words: int, num: int, den: int) -> DataFra
                 order = rank[(grams >> np.uint64(64 - COUNTERS)).astype(np.int64)] | (grams >> np.uint64(24))
                 chosen = np.argpartition(order, length - 1)[:length] if 0 < length < n else np.arange(length)
                 prefixes.append(grams[chosen[np.argsort(order[chosen], kind="stable")]].view(np.int64))
+                forms.append(hashlib.blake2b(prefixes[-1].tobytes() + n.to_bytes(8), digest_size=16).digest())
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, prefixes)]).astype(np.int32), np.concatenate(prefixes))
-            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "prefix"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists, pa.array(forms, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "digest", "prefix", "form"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_batches(docs, run, f"id {kind}, n bigint, digest binary, prefix array<bigint>")
+    return map_batches(docs, run, f"id {kind}, n bigint, digest binary, prefix array<bigint>, form binary")
 
 
 def candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
@@ -142,6 +146,17 @@ def _possible(a: str, b: str, num: int, den: int) -> Column:
     return sizes & ((num + den) * F.least(n - i, m - j) >= num * (n + m))
 
 
+def expand(pairs: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of groups (a, b) as pairs of their members that lie in different components. A group that
+    is not in ``members`` has only itself; a group paired with itself has its members paired."""
+    for end in ("a", "b"):
+        named = members.select(F.col("leader").alias(end), F.col("id").alias("member"))
+        pairs = pairs.join(named, end, "left").withColumn(end, F.coalesce("member", end)).drop("member")
+        named = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
+        pairs = pairs.join(named, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+    return pairs.where("a_label != b_label").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, num: int = 80, den: int = 100
 ) -> DataFrame:
@@ -153,33 +168,44 @@ def near_duplicates(
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     rows = cut_lineage(shingle_prefixes(docs, words, num, den))
-    groups = rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "prefix")).alias("one"))
-    groups = cut_lineage(groups.select("digest", "one.*"))
-    members = groups.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
+    sets = rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "prefix", "form")).alias("one"))
+    sets = cut_lineage(sets.select("digest", "one.*"))
+    groups = sets.groupBy("form").agg(F.min(F.struct("id", "n", "prefix")).alias("one"), F.count("*").alias("sets"))
+    groups = cut_lineage(groups.select("form", "sets", "one.*"))
+    several = groups.where("sets > 1").select("form", F.col("id").alias("leader"))
+    members = cut_lineage(sets.select("form", "id").join(several, "form").select("leader", "id"))
+
+    placed = groups.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
     bucket = Window.partitionBy("gram").orderBy("at", "id")
     leader = {f"leader_{c}": F.first(c).over(bucket) for c in ("id", "n", "at")}
-    shared = members.withColumns({**leader, "next": F.lead("id").over(bucket)})
+    shared = placed.withColumns({**leader, "next": F.lead("id").over(bucket)})
     shared = cut_lineage(shared.where("next IS NOT NULL OR leader_id != id").drop("next"))
     led = shared.where("id != leader_id").where(_possible("", "leader_", num, den))
     pair = [F.least("id", "leader_id").alias("a"), F.greatest("id", "leader_id").alias("b")]
-    first = cut_lineage(led.select(*pair).distinct())
-    links = cut_lineage(verify(prune(first, groups, num, den), docs, words, num, den))
+    first = prune(led.select(*pair).distinct(), groups, num, den)
+    first = cut_lineage(first.unionByName(members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))))
+    links = cut_lineage(verify(first, docs, words, num, den))
 
-    # Buckets whose members still lie in different components.
+    # Groups that share a bucket, or members of one group, that still lie in different components.
     labels = components(links).withColumnRenamed("component_id", "label")
+    inside = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    inside = cut_lineage(inside.groupBy("leader").agg(F.min("label").alias("low"), F.max("label").alias("high")))
     named = shared.join(labels.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("gram", "id", "n", "at", F.coalesce("label", "id").alias("label"))
-    mixed = named.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    named = named.join(inside.withColumnRenamed("leader", "id"), "id", "left")
+    named = named.select("gram", "id", "n", "at", *[F.coalesce(c, "label", "id").alias(c) for c in ("low", "high")])
+    mixed = named.groupBy("gram").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most")
     open_rows = cut_lineage(named.join(mixed.select("gram"), "gram"))
-    x, y = (open_rows.select("gram", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "at", "label")]) for s in "xy")
-    across = x.join(y, "gram").where("x_id < y_id AND x_label != y_label").where(_possible("x_", "y_", num, den))
-    rest = across.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti")
-    more = cut_lineage(verify(prune(rest, groups, num, den), docs, words, num, den))
+    x, y = (open_rows.select("gram", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "at", "low", "high")]) for s in "xy")
+    across = x.join(y, "gram").where("x_id < y_id AND least(x_low, y_low) != greatest(x_high, y_high)")
+    across = across.where(_possible("x_", "y_", num, den)).select(F.col("x_id").alias("a"), F.col("y_id").alias("b"))
+    split = inside.where("low != high").select(F.col("leader").alias("a"), F.col("leader").alias("b"))
+    rest = expand(prune(across.distinct(), groups, num, den).unionByName(split), members, labels)
+    rest = cut_lineage(rest.join(first, ["a", "b"], "left_anti"))
+    more = cut_lineage(verify(rest, docs, words, num, den))
     if more.limit(1).count():
         labels = components(links.unionByName(more)).withColumnRenamed("component_id", "label")
 
-    found = groups.select("digest", F.col("id").alias("node")).join(labels, "node", "left")
+    found = sets.select("digest", F.col("id").alias("node")).join(labels, "node", "left")
     found = found.select("digest", F.coalesce("label", "node").alias("component_id"))
     return rows.join(found, "digest", "left").select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
