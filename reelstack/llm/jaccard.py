@@ -183,7 +183,7 @@ def near_duplicates(
     led = shared.where("id != leader_id").where(_possible("", "leader_", num, den))
     pair = [F.least("id", "leader_id").alias("a"), F.greatest("id", "leader_id").alias("b")]
     first = prune(led.select(*pair).distinct(), groups, num, den)
-    first = cut_lineage(first.unionByName(members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))))
+    first = first.unionByName(members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")))
     links = cut_lineage(verify(first, docs, words, num, den))
 
     # Groups that share a bucket, or members of one group, that still lie in different components.
