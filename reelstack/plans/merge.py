@@ -6,8 +6,8 @@ stop at any point loses nothing: running the batch again overwrites its own fold
 reduce all deltas to one row per key. The winning row is a maximum (or minimum) under a total
 order, so the result does not depend on how the rows were split into batches.
 
-Reading costs one shuffle over all deltas. For the viewing table ``compaction`` settles the deltas that
-have gathered; for the others, write the current rows as the only delta of a new table.
+Reading costs one shuffle over all deltas that have gathered since the last compaction: ``compaction``
+settles those of the viewing table, ``runs`` those of payments and subscriptions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import norm_text
+from reelstack.plans import runs
 from reelstack.session import new_run_dir
 from reelstack.sources.tables import read_bronze_table
 
@@ -56,7 +57,13 @@ def merge_payments(table_dir: str, batch: DataFrame, batch_id: str) -> None:
 
 
 def current_payments(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _reduce_payments(spark.read.parquet(table_dir))
+    rows, reduced = runs.stored_rows(spark, table_dir)
+    return rows if reduced else _reduce_payments(rows)
+
+
+def compact_payments(spark: SparkSession, table_dir: str) -> None:
+    """Make reads cheap again after many merges. Right afterwards a read often needs no shuffle."""
+    runs.compact(spark, table_dir, _reduce_payments)
 
 
 # ---------------------------------------------------------------------------------------
@@ -85,7 +92,13 @@ def merge_subscriptions(table_dir: str, batch: DataFrame, batch_id: str) -> None
 
 
 def current_subscriptions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return one_row_per_subscription(spark.read.parquet(table_dir))
+    return one_row_per_subscription(runs.stored_rows(spark, table_dir)[0])
+
+
+def compact_subscriptions(spark: SparkSession, table_dir: str) -> None:
+    """Make reads cheap again after many merges. Every distinct snapshot is kept, since later ones are
+    counted against them."""
+    runs.compact(spark, table_dir, _distinct_subscriptions)
 
 
 # ---------------------------------------------------------------------------------------
