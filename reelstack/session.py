@@ -1,14 +1,16 @@
 """Spark session settings and shared storage locations.
 
 Jobs that cut lineage or publish tables need a folder that every executor can reach. That
-folder is the cluster's ``spark.checkpoint.dir``; when a session has none (a notebook or a
-unit test) the session's SQL warehouse folder is used instead, never a machine-local
-temporary folder.
+folder is the cluster's ``spark.checkpoint.dir``. A session on one machine (a notebook or a
+unit test) may have none and then uses its SQL warehouse folder; on a cluster the setting is
+required, since a local folder would be another one on each machine.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -52,9 +54,9 @@ def build_session(master: str | None = None, app_name: str = "reelstack", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, read from the session.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Otherwise falls back to a
-    ``_checkpoints`` folder under the SQL warehouse and registers it as the checkpoint
-    folder, so ``DataFrame.checkpoint()`` works.
+    Uses ``spark.checkpoint.dir`` when the cluster names one. Without it, a session on one
+    machine falls back to a ``_checkpoints`` folder under the SQL warehouse and registers it as
+    the checkpoint folder, so ``DataFrame.checkpoint()`` works; any other session is refused.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -62,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     if not root:
         warehouse = spark.conf.get(WAREHOUSE_CONF, "spark-warehouse")
         root = warehouse.rstrip("/") + "/_checkpoints"
@@ -92,20 +96,45 @@ def run_concurrently(tasks) -> list:
     if not tasks:
         return []
     with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
     return [f.result() for f in futures]
 
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the tables that ``cut_lineage`` writes inside the ``with`` block when it ends.
+
+    Write the block's results inside it: frames that were made there may need the deleted tables.
+    """
+    staged: list[str] = []
+    token = _staged.set(staged)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in staged:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def cut_lineage(df, *partition_by: str):
     """Materialise ``df`` once as Parquet under the shared checkpoint folder; return the
     re-read frame.
 
     The written table survives the loss of the executors that computed it, is computed
     exactly once (an RDD checkpoint computes its input a second time unless cached), and
-    later readers get column pruning and filter pushdown. With ``partition_by`` columns, a
+    later readers get column pruning and filter pushdown. It stays until the end of a surrounding
+    ``temporary_tables`` block, or for good without one. With ``partition_by`` columns, a
     reader that filters on them opens only the files it needs.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/reelstack/staged/{uuid.uuid4().hex}"
+    staged = _staged.get()
+    if staged is not None:
+        staged.append(path)
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

@@ -1,5 +1,8 @@
 """Session helpers: concurrent actions, lineage cuts, the shared checkpoint folder."""
 
+import os
+from types import SimpleNamespace
+
 import pytest
 
 from reelstack import session as SS
@@ -27,3 +30,26 @@ def test_checkpoint_root_keeps_a_named_folder(spark):
     named = spark.conf.get(SS.CHECKPOINT_CONF)
     assert SS.checkpoint_root(spark) == named.rstrip("/")
     assert SS.new_run_dir(spark, "job").startswith(named.rstrip("/") + "/reelstack/job/")
+
+
+def test_temporary_tables_are_deleted_after_use(spark, tmp_path):
+    kept = SS.cut_lineage(spark.range(5))
+    with SS.temporary_tables(spark):
+        made = SS.run_concurrently([lambda: SS.cut_lineage(spark.range(7)), lambda: SS.cut_lineage(spark.range(3))])
+        folders = [os.path.dirname(df.inputFiles()[0].removeprefix("file://")) for df in made]
+        assert all(map(os.path.isdir, folders))
+        made[0].union(made[1]).write.parquet(f"{tmp_path}/result")
+    assert not any(map(os.path.exists, folders))
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 10 and kept.count() == 5
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    settings = {"spark.master": "yarn"}
+    cluster = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    with pytest.raises(ValueError, match="share"):
+        SS.checkpoint_root(cluster)
+    settings[SS.CHECKPOINT_CONF] = "hdfs://made-up/folder/"
+    assert SS.checkpoint_root(cluster) == "hdfs://made-up/folder"
