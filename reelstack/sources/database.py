@@ -1,9 +1,9 @@
 """Publishing a gold table to a relational database for serving reports.
 
 The write truncates the target table and inserts the new rows over JDBC, keeping the
-table's definition, grants and indexes. With a database that runs TRUNCATE and INSERT in
-one transaction, readers never see a mix of old and new rows. The URL, table and
-credentials come from the caller.
+table's definition, grants and indexes. Every partition commits by itself, so readers may see
+part of the new rows while it runs; where that matters, write to a second table and swap the two
+in the database. The URL, table and credentials come from the caller.
 """
 
 from __future__ import annotations
