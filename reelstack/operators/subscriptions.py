@@ -143,7 +143,8 @@ def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
     and joined, on (user, month), to the periods that start in that month. Only periods
     whose start falls inside another's span become candidates, so the work is bounded by
     the real overlaps plus one month of neighbours, even for a user with very many
-    subscriptions.
+    subscriptions. Both sides hold every subscription, so they are merged on the executors
+    and never collected for a broadcast.
     """
     base = subscriptions.where(
         F.col("subscription_id").isNotNull() & F.col("user_id").isNotNull() & F.col("start_date").isNotNull())
@@ -165,7 +166,7 @@ def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
         month_start("start").alias("month"),
     )
     # b starts inside a's span; when both start the same day the smaller id plays a.
-    cand = a.join(b, ["user_id", "month"]).where(
+    cand = a.join(b.hint("merge"), ["user_id", "month"]).where(
         (F.col("a_id") != F.col("b_id"))
         & ((F.col("b_start") > F.col("a_start")) | ((F.col("b_start") == F.col("a_start")) & (F.col("a_id") < F.col("b_id"))))
         & (F.col("a_end").isNull() | (F.col("b_start") <= F.col("a_end")))

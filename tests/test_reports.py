@@ -166,3 +166,8 @@ def test_plan_changes_with_one_dominant_user(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert n > 300
+
+
+def test_overlaps_are_not_broadcast(spark, sf001):
+    plan = SB.overlapping_subscriptions_query(spark, sf001)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
