@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions.expressions import month_start, norm_text, norm_upper
+from reelstack.session import tasks_for
 from reelstack.sources.tables import read_bronze_table, read_table
 
 def day_number(d) -> Column:
@@ -21,8 +22,14 @@ def day_number(d) -> Column:
 
 
 def user_days(viewing_logs: DataFrame) -> DataFrame:
-    """Distinct (user_id, date) pairs with both present."""
-    return viewing_logs.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select("user_id", "date").distinct()
+    """Distinct (user_id, date) pairs with both present, dealt out by user.
+
+    Most pairs occur once, so they are dealt out before repeats are removed: that takes little memory, and the
+    many rows of a shared account are spread by day.
+    """
+    tasks = tasks_for(viewing_logs)
+    days = viewing_logs.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select("user_id", "date")
+    return days.repartition(tasks, "user_id", "date").distinct().repartition(tasks, "user_id")
 
 
 def _active_over(days: DataFrame, width: int) -> DataFrame:

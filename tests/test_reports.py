@@ -171,3 +171,9 @@ def test_plan_changes_with_one_dominant_user(spark, tmp_path):
 def test_overlaps_are_not_broadcast(spark, sf001):
     plan = SB.overlapping_subscriptions_query(spark, sf001)._jdf.queryExecution().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_viewing_days_are_dealt_out_by_row_count(spark, sf001, monkeypatch):
+    monkeypatch.setattr(VW, "tasks_for", lambda table: 13)
+    logs = VW.read_bronze_table(spark, sf001, "viewing_logs")
+    assert VW.viewing_streaks(logs).rdd.getNumPartitions() == 13

@@ -53,3 +53,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         SS.checkpoint_root(cluster)
     settings[SS.CHECKPOINT_CONF] = "hdfs://made-up/folder/"
     assert SS.checkpoint_root(cluster) == "hdfs://made-up/folder"
+
+
+def test_tasks_follow_the_row_count(spark):
+    assert SS.tasks_for(spark.range(100), 10) == 11
