@@ -177,3 +177,9 @@ def test_viewing_days_are_dealt_out_by_row_count(spark, sf001, monkeypatch):
     monkeypatch.setattr(VW, "tasks_for", lambda table: 13)
     logs = VW.read_bronze_table(spark, sf001, "viewing_logs")
     assert VW.viewing_streaks(logs).rdd.getNumPartitions() == 13
+
+
+def test_active_viewers_follow_the_dealt_days(spark, sf001, monkeypatch):
+    monkeypatch.setattr(VW, "tasks_for", lambda table: 13)
+    plan = VW.daily_active_viewers_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and ", 13), REPARTITION_BY_NUM" in plan
