@@ -19,6 +19,7 @@ from reelstack.functions.expressions import month_start, norm_text, norm_upper
 from reelstack.plans.merge import (PAYMENTS_UPSERT_SQL, SUBSCRIPTIONS_UPSERT_SQL, one_row_per_payment,
                                    one_row_per_subscription)
 from reelstack.schemas import MONEY_TOTAL
+from reelstack.session import tasks_for
 from reelstack.sources.tables import read_bronze_table, read_table
 
 PAYMENT_COLUMNS = ["payment_id", "subscription_id", "amount", "payment_date", "payment_status",
@@ -94,18 +95,29 @@ def revenue_cube(payments: DataFrame, subscriptions: DataFrame, users: DataFrame
 
     grouping_id has bit 4 for year, 2 for country and 1 for plan when that dimension is
     totalled over. ``payments`` counts distinct payment rows in the cell.
+
+    All payments of a subscription share its countries and plans, so they are first added up per
+    subscription and year. A cell then counts each of these sums once.
     """
-    a = attributed_paid(payments, subscriptions, users).join(subscription_plans(subscriptions), "subscription_id")
-    row = F.struct(*PAYMENT_COLUMNS)
-    return (
-        a.select(F.year("payment_date").alias("year"), "country", "plan", "amount", row.alias("_row"))
-        .cube("year", "country", "plan")
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_id"),
-            F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
-            F.count_distinct("_row").alias("payments"),
-        )
+    tasks = tasks_for(payments)
+    paid = paid_payments(payments.where(F.col("subscription_id").isNotNull()).repartition(tasks, "subscription_id"))
+    yearly = paid.groupBy("subscription_id", F.year("payment_date").alias("year")).agg(
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount"), F.count(F.lit(1)).alias("n"))
+    places = (
+        subscription_users(subscriptions).join(user_countries(users), "user_id", "left")
+        .join(subscription_plans(subscriptions), "subscription_id")
+        .groupBy("subscription_id", "country", "plan").agg(F.count(F.lit(1)).alias("times"))
     )
+    names = {"year": 4, "country": 2, "plan": 1}
+    cells = F.array(*[
+        F.struct(*[(F.when(F.lit(not grouping_id & bit), F.col(name))).alias(name) for name, bit in names.items()],
+                 F.lit(grouping_id).alias("grouping_id")) for grouping_id in range(8)])
+    cell = [*names, "grouping_id"]
+    sums = yearly.join(places, "subscription_id").select(
+        "subscription_id", F.col("year").alias("paid_year"), (F.col("amount") * F.col("times")).alias("amount"), "n",
+        F.inline(cells))
+    return sums.groupBy("subscription_id", "paid_year", *cell).agg(F.sum("amount").alias("amount"), F.max("n").alias("n")).groupBy(
+        *cell).agg(F.sum("amount").cast(MONEY_TOTAL).alias("revenue"), F.sum("n").alias("payments"))
 
 
 def customer_lifetime_value(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -183,3 +183,7 @@ def test_active_viewers_follow_the_dealt_days(spark, sf001, monkeypatch):
     monkeypatch.setattr(VW, "tasks_for", lambda table: 13)
     plan = VW.daily_active_viewers_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id" in plan and ", 13), REPARTITION_BY_NUM" in plan
+
+
+def test_cube_keeps_no_sets_of_payments(spark, sf001):
+    assert "distinct" not in RV.revenue_cube_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().lower()
