@@ -93,3 +93,8 @@ def test_rejects_are_appended_run_by_run(spark, odd, tmp_path):
     first, second = Q.log_rejects(rows, str(tmp_path)), Q.log_rejects(rows, str(tmp_path))
     assert first.count() == second.count() > 0
     assert spark.read.parquet(f"{tmp_path}/rejected_rows").count() == 2 * first.count()
+
+
+def test_corrected_dashboard_keeps_no_sets_of_users(spark, sf001):
+    plan = G.dashboard_metrics_corrected_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
