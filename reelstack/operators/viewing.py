@@ -32,48 +32,27 @@ def user_days(viewing_logs: DataFrame) -> DataFrame:
     return days.repartition(tasks, "user_id", "date").distinct().repartition(tasks, "user_id")
 
 
-def _active_over(days: DataFrame, width: int) -> DataFrame:
-    """Distinct users active in the ``width`` days ending on each date, as (date, n).
+def daily_active_viewers(viewing_logs: DataFrame) -> DataFrame:
+    """DAU, WAU (7 days), MAU (30 days) and stickiness for every viewing day.
 
-    A user active on day d counts for the windows ending on d .. d+width-1. Per user the
-    active days are merged into islands of such coverage (a sorted pass over at most one
-    row per calendar day), and each island adds +1 at its start and -1 after its end; a
-    running sum over the calendar gives the count.
+    A viewing day counts for the windows that end on it and on the days after it, until the viewer's next
+    viewing day takes over or the window has passed. So each viewer's days are gone through once, and from then on
+    only the number of viewers per day and length of that stretch is kept: at most 30 rows a day.
     """
-    w = Window.partitionBy("user_id").orderBy("d")
-    marked = days.select("user_id", day_number("date").alias("d")).withColumn(
-        "new", F.coalesce((F.col("d") - F.lag("d").over(w)) > width, F.lit(True)).cast("int"))
-    islands = marked.withColumn("island", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
-        "user_id", "island").agg(F.min("d").alias("s"), (F.max("d") + width).alias("e"))
-    events = islands.select(F.col("s").alias("d"), F.lit(1).alias("x")).unionByName(
-        islands.select(F.col("e").alias("d"), F.lit(-1).alias("x")))
-    per_day = events.groupBy("d").agg(F.sum("x").alias("x"))
-    # One row per calendar day with an event: a single small window.
-    running = per_day.withColumn("n", F.sum("x").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
-    return running.select("d", "n")
-
-
-def daily_active_viewers(viewing_logs: DataFrame) -> DataFrame:
-    """DAU, WAU (7 days), MAU (30 days) and stickiness for every viewing day."""
-    days = user_days(viewing_logs)
-    dau = days.groupBy("date").agg(F.count(F.lit(1)).alias("dau")).withColumn("d", day_number("date"))
-    out = dau
-    for name, width in (("wau", 7), ("mau", 30)):
-        running = _active_over(days, width)
-        # Every viewing day has an event on itself or earlier; take the running value of the
-        # last event day on or before it. Both sides hold one row per calendar day.
-        grid = dau.select("d").unionByName(running.select("d")).distinct()
-        filled = (
-            grid.join(running, "d", "left")
-            .withColumn("n", F.last("n", ignorenulls=True).over(
-                Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
-            .select("d", F.col("n").alias(name))
-        )
-        out = out.join(filled, "d", "left")
-    return out.select(
-        "date", "dau", F.col("wau").cast("bigint").alias("wau"), F.col("mau").cast("bigint").alias("mau"),
-        (F.col("dau") / F.col("mau")).cast("double").alias("stickiness"),
-    )
+    week, month = 7, 30
+    d = F.col("d")
+    following = F.lead("d").over(Window.partitionBy("user_id").orderBy("d"))
+    stretch = F.coalesce(F.least(following - d, F.lit(month)), F.lit(month))
+    stretches = user_days(viewing_logs).select("user_id", day_number("date").alias("d")).select(
+        "d", stretch.alias("stretch")).groupBy("d", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    counted = stretches.select(d, "n", F.explode(F.sequence(F.lit(0), F.col("stretch") - 1)).alias("age"))
+    out = counted.groupBy((d + F.col("age")).alias("d")).agg(
+        F.sum(F.when(F.col("age") == 0, F.col("n"))).alias("dau"),
+        F.sum(F.when(F.col("age") < week, F.col("n"))).alias("wau"),
+        F.sum("n").alias("mau"),
+    ).where(F.col("dau").isNotNull())
+    return out.select(F.date_from_unix_date("d").alias("date"), "dau", "wau", "mau",
+                      (F.col("dau") / F.col("mau")).alias("stickiness"))
 
 
 def viewing_streaks(viewing_logs: DataFrame) -> DataFrame:

@@ -187,3 +187,11 @@ def test_active_viewers_follow_the_dealt_days(spark, sf001, monkeypatch):
 
 def test_cube_keeps_no_sets_of_payments(spark, sf001):
     assert "distinct" not in RV.revenue_cube_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_active_viewers_go_through_each_viewers_days_once(spark, sf001):
+    assert _optimized(VW.daily_active_viewers_query(spark, sf001)).count("Window [") == 1
