@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,49 +12,40 @@ from reelstack.functions.expressions import strip_space
 from reelstack.schemas import BRONZE_SCHEMAS
 from reelstack.sources.tables import read_bronze_table
 
-CELL = "column_name string, is_text boolean, value string, number double, day date"
-
 
-def _cell(field: T.StructField) -> Column:
-    """One value of a column: as text, which tells values apart, and as a number or a day."""
+def _profile(table: str, df: DataFrame, field: T.StructField) -> DataFrame:
+    """The measures of one column, as one row."""
     value = F.col(field.name)
     if isinstance(field.dataType, T.DoubleType):
         value = value + F.lit(0.0)  # -0.0 becomes 0.0
+    counted = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    value, n, filled = F.col("value"), F.col("n"), F.col("value").isNotNull()
     number = value.cast("double") if isinstance(field.dataType, T.NumericType) else F.lit(None).cast("double")
     is_day = isinstance(field.dataType, (T.DateType, T.TimestampNTZType))
     day = value.cast("date") if is_day else F.lit(None).cast("date")
-    is_text = isinstance(field.dataType, T.StringType)
-    return F.struct(F.lit(field.name).alias("column_name"), F.lit(is_text).alias("is_text"),
-                    value.cast("string").alias("value"), number.alias("number"), day.alias("day"))
+    none, blank, length = F.lit(0).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("int")
+    if isinstance(field.dataType, T.StringType):
+        blank = F.coalesce(F.sum(F.when(filled & (strip_space("value") == ""), n)), none)
+        length = F.max(F.char_length("value"))
+    return counted.agg(
+        F.coalesce(F.sum("n"), none).alias("n_rows"),
+        F.coalesce(F.sum(F.when(~filled, n)), none).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.coalesce(F.max(F.when(filled, n)), none).alias("top_rows"),
+        F.min(number).alias("least"), F.max(number).alias("greatest"),
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+        blank.alias("n_blank"), length.alias("max_length"),
+    ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Gaps, distinct values, ranges and the most frequent value's rows of every column.
 
-    Rows are first counted per column and value, so a dominant value is one row from then on.
-    Columns of empty tables are listed with zero counts.
+    Each column is read and counted by itself, in its own type: a task then holds the different values of
+    one column, not those of all. Columns of empty tables are listed with zero counts.
     """
-    spark = next(iter(tables.values())).sparkSession
-    names = [(t, f.name, isinstance(f.dataType, T.StringType), None, None, None, 0)
-             for t, df in tables.items() for f in df.schema.fields]
-    counted = spark.createDataFrame(names, f"table_name string, {CELL}, n bigint")
-    for name, df in tables.items():
-        cells = df.select(F.explode(F.array(*[_cell(f) for f in df.schema.fields])).alias("c")).select("c.*")
-        counted = counted.unionByName(cells.groupBy("column_name", "is_text", "value").agg(
-            F.min("number").alias("number"), F.min("day").alias("day"), F.count(F.lit(1)).alias("n")
-        ).withColumn("table_name", F.lit(name)))
-    filled = F.col("value").isNotNull()
-    blank = F.when(filled & (strip_space("value") == ""), F.col("n")).otherwise(0)
-    return counted.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("n_null"),
-        F.count("value").alias("n_distinct"),
-        F.coalesce(F.max(F.when(filled, F.col("n"))), F.lit(0)).cast("bigint").alias("top_rows"),
-        F.min("number").alias("least"), F.max("number").alias("greatest"),
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.sum(F.when(F.col("is_text"), blank)).alias("n_blank"),
-        F.max(F.when(F.col("is_text"), F.char_length("value"))).alias("max_length"),
-    )
+    rows = [_profile(name, df, field) for name, df in tables.items() for field in df.schema.fields]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def column_profile_query(spark: SparkSession, folder: str) -> DataFrame:

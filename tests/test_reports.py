@@ -195,3 +195,8 @@ def _optimized(df):
 
 def test_active_viewers_go_through_each_viewers_days_once(spark, sf001):
     assert _optimized(VW.daily_active_viewers_query(spark, sf001)).count("Window [") == 1
+
+
+def test_profile_counts_each_column_by_itself(spark, sf001):
+    plan = _optimized(P.column_profile_query(spark, sf001))
+    assert "Generate" not in plan and plan.count("Relation [") > 20
