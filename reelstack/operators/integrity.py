@@ -1,13 +1,13 @@
 """Integrity reports over the bronze tables: repeated keys, broken references, quarantine.
 
-Each report first collapses its input to one row per distinct value (key, reference, or
-whole row with a count). A key, reference or group of copies holding a large share of a
-table is then a single row in every shuffle that follows.
+The key and reference reports first collapse their input to one row per distinct value (key,
+reference, or whole row with a count). A key, reference or group of copies holding a large share
+of a table is then a single row in every shuffle that follows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.session import cut_lineage, new_run_dir
@@ -94,26 +94,14 @@ def classify_viewing_logs(viewing_logs: DataFrame, users: DataFrame, titles: Dat
     """Every viewing-log row with its sorted list of failure reasons (empty when clean).
 
     A row is a 'repeat' when an identical row (all columns but received_at) was received
-    earlier; of identical rows received at the same instant one stays first. Rows are
-    collapsed to (row, count) and compared with their group's first arrival, so a group
-    of copies never lands in a single window partition.
+    earlier; of identical rows received at the same instant one stays first. Identical rows are
+    brought together once and ordered by arrival, so the logs are shuffled a single time for it.
     """
-    rows = viewing_logs.groupBy(*VIEW_KEY_COLUMNS, "received_at").agg(F.count(F.lit(1)).alias("_n"))
-    first = rows.groupBy(*VIEW_KEY_COLUMNS).agg(F.min("received_at").alias("_first")).select(
-        *[F.col(c).alias(f"_k_{c}") for c in VIEW_KEY_COLUMNS], "_first")
-    # Null-safe equality on every column of the group.
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in VIEW_KEY_COLUMNS]
-    marked = rows.join(first, cond).select(*VIEW_KEY_COLUMNS, "received_at", "_n", "_first")
-    is_first = F.col("received_at") == F.col("_first")
-    # Expand counts back into rows: the first arrival keeps one clean copy.
-    expanded = marked.select(
-        *VIEW_KEY_COLUMNS, "received_at",
-        F.explode(F.when(is_first, F.concat(F.array(F.lit(False)), F.array_repeat(F.lit(True), (F.col("_n") - 1).cast("int"))))
-                  .otherwise(F.array_repeat(F.lit(True), F.col("_n").cast("int")))).alias("_repeat"),
-    )
+    arrival = Window.partitionBy(*VIEW_KEY_COLUMNS).orderBy("received_at")
+    marked = viewing_logs.select(*VIEW_KEY_COLUMNS, "received_at", (F.row_number().over(arrival) > 1).alias("_repeat"))
     known_users = users.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_u", F.lit(True))
     known_titles = titles.where(F.col("content_id").isNotNull()).select("content_id").distinct().withColumn("_t", F.lit(True))
-    j = expanded.join(known_users, "user_id", "left").join(known_titles, "content_id", "left")
+    j = marked.join(known_users, "user_id", "left").join(known_titles, "content_id", "left")
     w = F.col("watch_time_m")
     reasons = F.array_compact(F.array(
         F.when(F.col("log_id").isNull(), F.lit("null_log_id")),

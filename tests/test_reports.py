@@ -200,3 +200,8 @@ def test_active_viewers_go_through_each_viewers_days_once(spark, sf001):
 def test_profile_counts_each_column_by_itself(spark, sf001):
     plan = _optimized(P.column_profile_query(spark, sf001))
     assert "Generate" not in plan and plan.count("Relation [") > 20
+
+
+def test_viewing_logs_are_classified_in_one_pass(spark, sf001):
+    views, users, titles = (VW.read_bronze_table(spark, sf001, t) for t in ("viewing_logs", "users", "titles"))
+    assert _optimized(IN.classify_viewing_logs(views, users, titles)).count("Relation [log_id") == 1
