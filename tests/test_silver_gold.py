@@ -98,3 +98,10 @@ def test_rejects_are_appended_run_by_run(spark, odd, tmp_path):
 def test_corrected_dashboard_keeps_no_sets_of_users(spark, sf001):
     plan = G.dashboard_metrics_corrected_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_gold_tables_keep_no_sets_of_users_or_whole_files_of_pairs(spark, sf001):
+    silver = Q.silver_tables(Bronze.read(spark, sf001))
+    gold = {name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in G.gold_tables(silver).items()}
+    assert "Expand" not in gold["dashboard_metrics"]
+    assert "RepartitionByExpression [content_id" in gold["content_metrics"]
